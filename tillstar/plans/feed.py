@@ -150,3 +150,138 @@ def run_calendar_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_late_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_rows(tables.feed_lines(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) stating what the feed jobs return.
+
+def _int_sql(col: str, type_name: str) -> str:
+    t = f"trim({col}, ' ')"
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS {type_name}) END"
+
+
+def _date_sql(col: str) -> str:
+    from tillstar.plans.star_sql import date_sql
+    return date_sql(col)
+
+
+FEED_CHECK_SQL = f"""
+WITH data_lines AS (SELECT * FROM txn_feed WHERE line_no > 1),
+typed AS (
+  SELECT *, {_int_sql('order_id', 'BIGINT')} AS oid, {_int_sql('product_id', 'BIGINT')} AS pid,
+         {_int_sql('quantity', 'INTEGER')} AS qty, {_int_sql('customer_id', 'BIGINT')} AS cid
+  FROM data_lines),
+checked AS (
+  SELECT *, CASE
+      WHEN order_id IS NULL OR order_date IS NULL OR product_id IS NULL OR quantity IS NULL
+           OR customer_id IS NULL OR time_id IS NULL THEN 'short_row'
+      WHEN oid IS NULL THEN 'bad_order_id'
+      WHEN pid IS NULL THEN 'bad_product_id'
+      WHEN qty IS NULL THEN 'bad_quantity'
+      WHEN cid IS NULL THEN 'bad_customer_id' END AS reason
+  FROM typed),
+valid AS (
+  SELECT file_name, line_no, oid AS order_id, order_date, pid AS product_id, qty AS quantity,
+         cid AS customer_id, time_id, arrived_at
+  FROM checked WHERE reason IS NULL),
+customers AS (
+  SELECT customer_id, customer_name, gender FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY extracted_at DESC,
+             customer_name DESC NULLS LAST, gender DESC NULLS LAST) AS rn
+    FROM customer_master WHERE customer_id IS NOT NULL) WHERE rn = 1),
+products AS (
+  SELECT productID AS product_id, productName AS product_name,
+         CAST(COALESCE(productPrice, 0) AS DECIMAL(12,2)) AS product_price,
+         COALESCE(supplierID, 0) AS supplier_id, supplierName AS supplier_name,
+         COALESCE(storeID, 0) AS store_id, storeName AS store_name FROM (
+    SELECT *, row_number() OVER (PARTITION BY productID ORDER BY extracted_at DESC,
+             productPrice DESC NULLS LAST, productName DESC NULLS LAST, supplierID DESC NULLS LAST,
+             supplierName DESC NULLS LAST, storeID DESC NULLS LAST, storeName DESC NULLS LAST) AS rn
+    FROM product_master WHERE productID IS NOT NULL) WHERE rn = 1),
+enriched AS (
+  SELECT v.file_name, v.line_no, v.order_id, v.order_date, p.product_name, p.product_price,
+         v.product_id, v.quantity, v.customer_id, c.customer_name, c.gender, p.supplier_id,
+         p.supplier_name, p.store_id, p.store_name, v.time_id,
+         CAST(v.quantity * p.product_price AS DECIMAL(18,2)) AS total_sale, v.arrived_at
+  FROM valid v JOIN customers c USING (customer_id) JOIN products p USING (product_id)),
+unmatched AS (
+  SELECT v.file_name, v.line_no, v.order_id, v.customer_id, v.product_id,
+         CASE WHEN c.customer_id IS NULL AND p.product_id IS NULL THEN 'unknown_both'
+              WHEN c.customer_id IS NULL THEN 'unknown_customer' ELSE 'unknown_product' END AS reason
+  FROM valid v LEFT JOIN customers c USING (customer_id) LEFT JOIN products p USING (product_id)
+  WHERE c.customer_id IS NULL OR p.product_id IS NULL)
+"""
+
+FEED_CSV_INGEST_SQL = FEED_CHECK_SQL + """
+SELECT file_name, line_no, order_id, order_date, product_id, quantity, customer_id, time_id FROM valid
+"""
+
+FEED_REJECTS_SQL = FEED_CHECK_SQL + """
+SELECT file_name, line_no, order_id AS raw_order_id, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+CUSTOMER_MASTER_SNAPSHOT_SQL = FEED_CHECK_SQL + "SELECT * FROM customers"
+PRODUCT_MASTER_SNAPSHOT_SQL = FEED_CHECK_SQL + "SELECT * FROM products"
+ENRICH_SALES_SQL = FEED_CHECK_SQL + "SELECT * EXCLUDE (arrived_at) FROM enriched"
+UNMATCHED_SALES_SQL = FEED_CHECK_SQL + "SELECT * FROM unmatched"
+
+FEED_FILE_AUDIT_SQL = FEED_CHECK_SQL + f"""
+, per_line AS (
+  SELECT c.file_name, c.reason IS NULL AS is_valid,
+         e.line_no IS NOT NULL AS is_enriched, u.line_no IS NOT NULL AS is_unmatched,
+         CASE WHEN c.reason IS NULL THEN {_date_sql('c.order_date')} END AS d
+  FROM checked c
+  LEFT JOIN enriched e ON e.file_name = c.file_name AND e.line_no = c.line_no
+  LEFT JOIN unmatched u ON u.file_name = c.file_name AND u.line_no = c.line_no),
+per_file AS (
+  SELECT file_name, COUNT(*) AS data_lines, COUNT(*) FILTER (WHERE is_valid) AS valid_lines,
+         COUNT(*) FILTER (WHERE NOT is_valid) AS rejected_lines,
+         COUNT(*) FILTER (WHERE is_enriched) AS enriched_lines,
+         COUNT(*) FILTER (WHERE is_unmatched) AS unmatched_lines, MIN(d) AS min_order_date,
+         MAX(d) AS max_order_date
+  FROM per_line GROUP BY 1),
+files AS (SELECT file_name, MAX(arrived_at) AS arrived_at, COUNT(*) AS lines FROM txn_feed GROUP BY 1)
+SELECT f.file_name, f.arrived_at, f.lines, COALESCE(p.data_lines, 0) AS data_lines,
+       COALESCE(p.valid_lines, 0) AS valid_lines, COALESCE(p.rejected_lines, 0) AS rejected_lines,
+       COALESCE(p.enriched_lines, 0) AS enriched_lines, COALESCE(p.unmatched_lines, 0) AS unmatched_lines,
+       p.min_order_date, p.max_order_date
+FROM files f LEFT JOIN per_file p USING (file_name)
+"""
+
+FEED_DUPLICATE_LINES_SQL = """
+SELECT order_id, order_date, product_id, quantity, customer_id, time_id, COUNT(*) AS copies,
+       COUNT(DISTINCT file_name) AS files, MIN(arrived_at) AS first_arrived_at,
+       MAX(arrived_at) AS last_arrived_at
+FROM txn_feed WHERE line_no > 1
+GROUP BY ALL HAVING COUNT(*) >= 2
+"""
+
+ORDER_CONFLICTS_SQL = FEED_CHECK_SQL + f"""
+SELECT order_id, COUNT(*) AS lines, COUNT(DISTINCT customer_id) AS customers,
+       COUNT(DISTINCT {_date_sql('order_date')}) AS dates
+FROM valid GROUP BY 1
+HAVING COUNT(DISTINCT customer_id) > 1 OR COUNT(DISTINCT {_date_sql('order_date')}) > 1
+"""
+
+CALENDAR_ATTRIBUTES_SQL = f"""
+WITH texts AS (SELECT DISTINCT order_date AS order_date_text FROM txn_feed
+               WHERE line_no > 1 AND order_date IS NOT NULL),
+dated AS (SELECT order_date_text, {_date_sql('order_date_text')} AS order_date FROM texts)
+SELECT order_date_text, order_date, CAST(year(order_date) AS INTEGER) AS year,
+       CAST(quarter(order_date) AS INTEGER) AS quarter, CAST(month(order_date) AS INTEGER) AS month,
+       CAST(dayofweek(order_date) + 1 AS INTEGER) AS day_of_week,
+       dayofweek(order_date) IN (0, 6) AS is_weekend,
+       CASE WHEN month(order_date) IN (3, 4, 5) THEN 'Spring'
+            WHEN month(order_date) IN (6, 7, 8) THEN 'Summer'
+            WHEN month(order_date) IN (9, 10, 11) THEN 'Fall'
+            WHEN month(order_date) IN (12, 1, 2) THEN 'Winter' END AS season,
+       CAST(CASE WHEN month(order_date) <= 6 THEN 1 WHEN month(order_date) > 6 THEN 2 END AS INTEGER) AS half
+FROM dated
+"""
+
+LATE_FEED_ROWS_SQL = FEED_CHECK_SQL + f"""
+, dated AS (SELECT file_name, line_no, order_id, {_date_sql('order_date')} AS order_date, arrived_at
+            FROM valid)
+SELECT *, CAST(date_diff('day', order_date, CAST(arrived_at AS DATE)) AS INTEGER) AS lateness_days
+FROM dated
+WHERE order_date IS NOT NULL AND date_diff('day', order_date, CAST(arrived_at AS DATE)) >= 3
+"""

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.enrich import STAGING_OUTPUT
 from tillstar.plans import reports as rp
-from tillstar.plans.feed import enrich_feed
+from tillstar.plans.feed import FEED_CHECK_SQL, enrich_feed
 from tillstar.plans.star import (FACT_BY_LINE, FACT_BY_ORDER, TABLE_ORDER, Star, build_star,
                                  load_star, read_star)
+from tillstar.plans.star_sql import STAR_FROM_STAGING_SQL
 from tillstar.schemas import NAME_LIMIT, STAR_TABLES
 from tillstar.session import fresh_dir
 from tillstar.sources import tables
@@ -236,3 +237,37 @@ def run_star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STAGING_WITH_ARRIVAL = STAGING_OUTPUT + ("arrived_at",)
+
+
+# Reference SQL (DuckDB dialect) for the loads from staging and from the feed.
+
+DIM_PRODUCT_LOAD_SQL = STAR_FROM_STAGING_SQL + "SELECT * FROM dim_product"
+DIM_CUSTOMER_LOAD_SQL = STAR_FROM_STAGING_SQL + "SELECT * FROM dim_customer"
+DIM_SUPPLIER_LOAD_SQL = STAR_FROM_STAGING_SQL + "SELECT * FROM dim_supplier"
+DIM_STORE_LOAD_SQL = STAR_FROM_STAGING_SQL + "SELECT * FROM dim_store"
+DIM_TIME_LOAD_SQL = STAR_FROM_STAGING_SQL + "SELECT * FROM dim_time"
+FACT_SALES_BY_LINE_SQL = STAR_FROM_STAGING_SQL + "SELECT * FROM fact_sales"
+FACT_SALES_BY_ORDER_SQL = STAR_FROM_STAGING_SQL + """
+SELECT order_id, customer_id, product_id, store_id, supplier_id,
+       CAST(total_sale AS DECIMAL(18,2)) AS sales, quantity
+FROM ranked WHERE rn_time = 1
+"""
+
+FEED_TO_STAR_BATCH_SQL = FEED_CHECK_SQL + """
+SELECT order_id, product_id, customer_id, store_id, supplier_id, total_sale AS sales, quantity
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id, product_id
+                                   ORDER BY arrived_at, file_name, line_no) AS rn
+      FROM enriched) WHERE rn = 1
+"""
+
+STAR_INCREMENTAL_LOAD_SQL = FEED_CHECK_SQL + STAR_FROM_STAGING_SQL.replace("WITH stg AS", ", stg AS", 1) + """
+, feed_fact AS (
+  SELECT order_id, product_id, customer_id, store_id, supplier_id, total_sale AS sales, quantity
+  FROM (SELECT *, row_number() OVER (PARTITION BY order_id, product_id
+                                     ORDER BY arrived_at, file_name, line_no) AS rn
+        FROM enriched) WHERE rn = 1)
+SELECT *, 1 AS load_no FROM fact_sales
+UNION ALL
+SELECT f.*, 2 AS load_no FROM feed_fact f
+WHERE NOT EXISTS (SELECT 1 FROM fact_sales s WHERE s.order_id = f.order_id AND s.product_id = f.product_id)
+"""
