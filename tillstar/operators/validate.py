@@ -27,8 +27,9 @@ def data_lines(lines: DataFrame) -> DataFrame:
 def check_lines(lines: DataFrame) -> DataFrame:
     """Every data line with typed fields and ``reason`` (NULL when the line is valid).
 
-    Output: file_name, line_no, arrived_at, raw_order_id, order_id, order_date,
-    product_id, quantity, customer_id, time_id, reason.
+    Output: file_name, line_no, arrived_at, the raw text of the four integer
+    fields (raw_order_id, raw_product_id, raw_quantity, raw_customer_id), typed
+    order_id, order_date, product_id, quantity, customer_id, time_id, reason.
     """
     order_id = parse_long("order_id")
     product_id = parse_long("product_id")
@@ -46,6 +47,9 @@ def check_lines(lines: DataFrame) -> DataFrame:
     return data_lines(lines).select(
         "file_name", "line_no", "arrived_at",
         F.col("order_id").alias("raw_order_id"),
+        F.col("product_id").alias("raw_product_id"),
+        F.col("quantity").alias("raw_quantity"),
+        F.col("customer_id").alias("raw_customer_id"),
         order_id.alias("order_id"),
         "order_date",
         product_id.alias("product_id"),

@@ -132,7 +132,7 @@ def _key(name: str, fact_key) -> list[str]:
 
 
 def load_star(spark: SparkSession, staging: DataFrame, warehouse: str, load_id: int = 1,
-              order_by=STAGING_COLUMNS, fact_key=FACT_BY_LINE) -> DataFrame:
+              order_by=STAGING_COLUMNS, fact_key=FACT_BY_LINE, summarize: bool = True) -> DataFrame | None:
     """Load staging into the stored star: five dimensions, then the fact, each its own commit.
 
     Returns one row per table: rows_loaded (inserted by this load) and
@@ -142,9 +142,13 @@ def load_star(spark: SparkSession, staging: DataFrame, warehouse: str, load_id:
     summary = []
     for name in TABLE_ORDER:
         wh.insert_if_absent(spark, warehouse, name, candidates[name], _key(name, fact_key), load_id)
+        if not summarize:
+            continue
         loaded = wh.rows_in_load(spark, warehouse, name, load_id)
         projected = staging.select(*_projection(name, fact_key)).distinct().count()
         summary.append((name, loaded, max(projected - loaded, 0)))
+    if not summarize:
+        return None
     return spark.createDataFrame(summary, "table_name string, rows_loaded bigint, rows_skipped bigint")
 
 
