@@ -70,8 +70,11 @@ def star_candidates(staging: DataFrame, order_by=STAGING_COLUMNS,
     appended as tie-breakers so the winner is always the same row.
     """
     order = list(order_by) + [c for c in STAGING_COLUMNS if c not in order_by]
-    # One shuffle by order id serves the fact, the time dimension and their join.
-    by_order = staging.repartition("order_id")
+    # One shuffle by order id serves the fact, the time dimension and their
+    # join; both read the same filtered rows so the exchange is shared.  A
+    # staging row without an order or product id cannot be loaded.
+    loadable = staging.filter(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+    by_order = loadable.repartition("order_id")
 
     def first(df, key, values):
         return first_by_key(df, key, order, values)
@@ -139,16 +142,17 @@ def load_star(spark: SparkSession, staging: DataFrame, warehouse: str, load_id:
     rows_skipped (distinct projected staging rows this load did not insert).
     """
     candidates = star_candidates(staging, order_by, fact_key)
-    summary = []
     for name in TABLE_ORDER:
         wh.insert_if_absent(spark, warehouse, name, candidates[name], _key(name, fact_key), load_id)
-        if not summarize:
-            continue
-        loaded = wh.rows_in_load(spark, warehouse, name, load_id)
-        projected = staging.select(*_projection(name, fact_key)).distinct().count()
-        summary.append((name, loaded, max(projected - loaded, 0)))
     if not summarize:
         return None
+    # Distinct projected candidates of all six tables in one pass over staging.
+    projected = staging.agg(*[
+        F.countDistinct(F.struct(*_projection(name, fact_key))).alias(name) for name in TABLE_ORDER]).first()
+    summary = []
+    for name in TABLE_ORDER:
+        loaded = wh.rows_in_load(spark, warehouse, name, load_id)
+        summary.append((name, loaded, max(projected[name] - loaded, 0)))
     return spark.createDataFrame(summary, "table_name string, rows_loaded bigint, rows_skipped bigint")
 
 

@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.enrich import STAGING_OUTPUT
+from tillstar.operators.enrich import STAGING_OUTPUT, enriched_rows, match_masters, unmatched_rows
+from tillstar.operators.validate import check_lines, rejected_lines, valid_lines
 from tillstar.plans import reports as rp
 from tillstar.plans.feed import FEED_CHECK_SQL, enrich_feed
 from tillstar.plans.star import (FACT_BY_LINE, FACT_BY_ORDER, TABLE_ORDER, Star, build_star,
@@ -111,7 +112,7 @@ def run_fact_sales_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star from staging, then check the stored tables against the declared rules."""
     warehouse = fresh_dir(spark, "warehouse")
-    load_star(spark, tables.staging_backlog(spark, data_dir), warehouse, load_id=1)
+    load_star(spark, tables.staging_backlog(spark, data_dir), warehouse, load_id=1, summarize=False)
     return integrity_report(read_star(spark, warehouse))
 
 
@@ -158,7 +159,7 @@ def run_daily_sales_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_store_quarterly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star, create the quarterly view over the stored tables and read it back sorted."""
     warehouse = fresh_dir(spark, "warehouse")
-    load_star(spark, tables.staging_backlog(spark, data_dir), warehouse, load_id=1)
+    load_star(spark, tables.staging_backlog(spark, data_dir), warehouse, load_id=1, summarize=False)
     return rp.create_store_quarterly_view(spark, warehouse)
 
 
@@ -184,7 +185,7 @@ def run_report_suite_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star from staging if not loaded, then write all ten reports."""
     warehouse = fresh_dir(spark, "warehouse")
     if wh.read_stored(spark, warehouse, "fact_sales") is None:
-        load_star(spark, tables.staging_backlog(spark, data_dir), warehouse, load_id=1)
+        load_star(spark, tables.staging_backlog(spark, data_dir), warehouse, load_id=1, summarize=False)
     return export_reports(spark, warehouse)
 
 
@@ -205,14 +206,20 @@ def feed_to_star(spark: SparkSession, lines: DataFrame, customer_master: DataFra
     wh.replace_table(product_snapshot(product_master), snaps, f"products_{load_id}")
     customers = spark.read.parquet(wh.table_path(snaps, f"customers_{load_id}"))
     products = spark.read.parquet(wh.table_path(snaps, f"products_{load_id}"))
-    staged, unmatched, rejected = enrich_feed(lines, customers, products, keep_arrival=True,
-                                              snapshots_ready=True)
-    wh.insert_if_absent(spark, warehouse, "quarantine_rejects", rejected, ["file_name", "line_no"], load_id)
-    wh.insert_if_absent(spark, warehouse, "quarantine_unmatched", unmatched, ["file_name", "line_no"],
-                        load_id)
-    wh.insert_if_absent(spark, warehouse, "staging", staged, ["file_name", "line_no"], load_id)
+    # The validated, matched lines feed three outputs; keep them for the run.
+    checked = check_lines(lines).persist()
+    matched = match_masters(valid_lines(checked, keep_arrival=True), customers, products).persist()
+    wh.insert_if_absent(spark, warehouse, "quarantine_rejects", rejected_lines(checked),
+                        ["file_name", "line_no"], load_id)
+    wh.insert_if_absent(spark, warehouse, "quarantine_unmatched", unmatched_rows(matched),
+                        ["file_name", "line_no"], load_id)
+    wh.insert_if_absent(spark, warehouse, "staging", enriched_rows(matched, ("arrived_at",)),
+                        ["file_name", "line_no"], load_id)
+    matched.unpersist()
+    checked.unpersist()
     stored = wh.read_stored(spark, warehouse, "staging").filter(F.col(wh.LOAD_COLUMN) == load_id)
-    load_star(spark, stored.drop(wh.LOAD_COLUMN), warehouse, load_id=load_id, order_by=LANDING_ORDER)
+    load_star(spark, stored.drop(wh.LOAD_COLUMN), warehouse, load_id=load_id, order_by=LANDING_ORDER,
+              summarize=False)
     return read_star(spark, warehouse)
 
 
@@ -227,10 +234,10 @@ def run_feed_to_star_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the backlog (load 1), then the newly enriched feed (load 2), into one star."""
     warehouse = fresh_dir(spark, "warehouse")
-    load_star(spark, tables.staging_backlog(spark, data_dir), warehouse, load_id=1)
+    load_star(spark, tables.staging_backlog(spark, data_dir), warehouse, load_id=1, summarize=False)
     staged = enrich_feed(tables.feed_lines(spark, data_dir), tables.customer_master(spark, data_dir),
                          tables.product_master(spark, data_dir), keep_arrival=True)[0]
-    load_star(spark, staged, warehouse, load_id=2, order_by=LANDING_ORDER)
+    load_star(spark, staged, warehouse, load_id=2, order_by=LANDING_ORDER, summarize=False)
     fact = read_star(spark, warehouse).fact
     return fact.select("order_id", "product_id", "customer_id", "store_id", "supplier_id", "sales",
                        "quantity", F.col(wh.LOAD_COLUMN).cast("int").alias("load_no"))
