@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from tests import fixtures as fx
 from tillstar.plans import reports as rp
 from tillstar.plans.feed import enrich_feed
-from tillstar.plans.star import FACT_BY_ORDER, build_star, load_star, read_star
+from tillstar.plans.star import FACT_BY_ORDER, build_star, create_star, load_star, read_star
 
 ORDER = ("file_name", "line_no")
 
@@ -140,3 +140,12 @@ def test_empty_feed_gives_empty_reports(spark, staged):
     empty = build_star(staged.limit(0), order_by=ORDER)
     for name, df in rp.all_reports(empty).items():
         assert df.count() == 0, name
+
+
+def test_created_star_is_empty_then_loads(spark, staged, scratch):
+    warehouse = f"{scratch}/created"
+    create_star(spark, warehouse)
+    empty = read_star(spark, warehouse)
+    assert empty.fact.count() == 0 and "sales" in empty.fact.columns
+    load_star(spark, staged, warehouse, 1, order_by=ORDER, summarize=False)
+    assert read_star(spark, warehouse).fact.count() == 10

@@ -156,6 +156,17 @@ def load_star(spark: SparkSession, staging: DataFrame, warehouse: str, load_id:
     return spark.createDataFrame(summary, "table_name string, rows_loaded bigint, rows_skipped bigint")
 
 
+def create_star(spark: SparkSession, warehouse: str) -> None:
+    """Create the six star tables, empty and typed, unless they already hold rows.
+
+    Readers and views can then be defined before the first load.
+    """
+    for name in TABLE_ORDER:
+        if wh.read_stored(spark, warehouse, name) is None:
+            empty = spark.createDataFrame([], STAR_SCHEMAS[name] + f", {wh.LOAD_COLUMN} int")
+            empty.write.mode("overwrite").partitionBy(wh.LOAD_COLUMN).parquet(wh.table_path(warehouse, name))
+
+
 def read_star(spark: SparkSession, warehouse: str) -> Star:
     """The stored star; an empty table reads as no rows."""
     frames = {}

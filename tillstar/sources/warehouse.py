@@ -23,7 +23,8 @@ def table_path(warehouse: str, name: str) -> str:
 def read_stored(spark: SparkSession, warehouse: str, name: str) -> DataFrame | None:
     """The stored table, or None when nothing was ever written to it."""
     try:
-        return spark.read.parquet(table_path(warehouse, name))
+        df = spark.read.parquet(table_path(warehouse, name))
+        return df if df.columns else None
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
