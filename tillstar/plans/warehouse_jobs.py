@@ -278,3 +278,79 @@ UNION ALL
 SELECT f.*, 2 AS load_no FROM feed_fact f
 WHERE NOT EXISTS (SELECT 1 FROM fact_sales s WHERE s.order_id = f.order_id AND s.product_id = f.product_id)
 """
+
+STAR_LOAD_SQL = STAR_FROM_STAGING_SQL + """
+, loaded AS (
+  SELECT 'dim_product' AS table_name, (SELECT COUNT(*) FROM dim_product) AS n,
+         (SELECT COUNT(*) FROM (SELECT DISTINCT product_id, product_name, product_price, quantity
+                                FROM staging_backlog)) AS candidates
+  UNION ALL SELECT 'dim_customer', (SELECT COUNT(*) FROM dim_customer),
+         (SELECT COUNT(*) FROM (SELECT DISTINCT customer_id, customer_name, gender FROM staging_backlog))
+  UNION ALL SELECT 'dim_supplier', (SELECT COUNT(*) FROM dim_supplier),
+         (SELECT COUNT(*) FROM (SELECT DISTINCT supplier_id, supplier_name FROM staging_backlog))
+  UNION ALL SELECT 'dim_store', (SELECT COUNT(*) FROM dim_store),
+         (SELECT COUNT(*) FROM (SELECT DISTINCT store_id, store_name FROM staging_backlog))
+  UNION ALL SELECT 'dim_time', (SELECT COUNT(*) FROM dim_time),
+         (SELECT COUNT(*) FROM (SELECT DISTINCT order_id, time_id, order_date FROM staging_backlog))
+  UNION ALL SELECT 'fact_sales', (SELECT COUNT(*) FROM fact_sales),
+         (SELECT COUNT(*) FROM (SELECT DISTINCT order_id, product_id, customer_id, store_id, supplier_id,
+                                       total_sale, quantity FROM staging_backlog)))
+SELECT table_name, CAST(n AS BIGINT) AS rows_loaded, CAST(GREATEST(candidates - n, 0) AS BIGINT) AS rows_skipped
+FROM loaded
+"""
+
+
+def _dup_sql(table: str, key: str) -> str:
+    return (f"SELECT '{table}' AS table_name, 'duplicate_key' AS rule, CAST(COALESCE((SELECT SUM(c) FROM "
+            f"(SELECT COUNT(*) AS c FROM {table} GROUP BY {key} HAVING COUNT(*) > 1)), 0) AS BIGINT) AS violations")
+
+
+def _count_sql(table: str, rule: str, where: str) -> str:
+    return f"SELECT '{table}', '{rule}', CAST((SELECT COUNT(*) FROM {table} WHERE {where}) AS BIGINT)"
+
+
+def _orphan_sql(dim: str, key: str) -> str:
+    rule = f"orphan_{key.split('_')[0]}"
+    return (f"SELECT 'fact_sales', '{rule}', CAST((SELECT COUNT(*) FROM fact_sales f WHERE NOT EXISTS "
+            f"(SELECT 1 FROM {dim} d WHERE d.{key} = f.{key})) AS BIGINT)")
+
+
+STAR_INTEGRITY_CHECK_SQL = STAR_FROM_STAGING_SQL + "\n" + "\nUNION ALL ".join([
+    _dup_sql("dim_product", "product_id"),
+    _count_sql("dim_product", "empty_name", "product_name = ''"),
+    _count_sql("dim_product", "name_too_long", f"length(product_name) > {NAME_LIMIT}"),
+    _dup_sql("dim_customer", "customer_id"),
+    _count_sql("dim_customer", "empty_name", "customer_name = ''"),
+    _count_sql("dim_customer", "name_too_long", f"length(customer_name) > {NAME_LIMIT}"),
+    _count_sql("dim_customer", "empty_gender", "gender = ''"),
+    _dup_sql("dim_supplier", "supplier_id"),
+    _count_sql("dim_supplier", "empty_name", "supplier_name = ''"),
+    _count_sql("dim_supplier", "name_too_long", f"length(supplier_name) > {NAME_LIMIT}"),
+    _dup_sql("dim_store", "store_id"),
+    _count_sql("dim_store", "empty_name", "store_name = ''"),
+    _count_sql("dim_store", "name_too_long", f"length(store_name) > {NAME_LIMIT}"),
+    _dup_sql("dim_time", "order_id"),
+    _dup_sql("fact_sales", "order_id, product_id"),
+    _orphan_sql("dim_customer", "customer_id"),
+    _orphan_sql("dim_product", "product_id"),
+    _orphan_sql("dim_store", "store_id"),
+    _orphan_sql("dim_supplier", "supplier_id"),
+]) + "\n"
+
+
+def _report_count_sql(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS report_name, CAST((SELECT COUNT(*) FROM ({sql})) AS BIGINT) AS row_count"
+
+
+REPORT_SUITE_EXPORT_SQL = "\nUNION ALL\n".join([
+    _report_count_sql("top_products_by_daytype", rp.TOP_PRODUCTS_BY_DAYTYPE_SQL),
+    _report_count_sql("store_quarterly_growth", rp.STORE_QUARTERLY_GROWTH_SQL),
+    _report_count_sql("supplier_contribution", rp.SUPPLIER_CONTRIBUTION_SQL),
+    _report_count_sql("seasonal_sales", rp.SEASONAL_SALES_SQL),
+    _report_count_sql("monthly_volatility", rp.MONTHLY_VOLATILITY_SQL),
+    _report_count_sql("product_affinity", rp.PRODUCT_AFFINITY_SQL),
+    _report_count_sql("revenue_rollup", rp.REVENUE_ROLLUP_SQL),
+    _report_count_sql("half_year_performance", rp.HALF_YEAR_PERFORMANCE_SQL),
+    _report_count_sql("daily_sales_spikes", rp.DAILY_SALES_SPIKES_SQL),
+    _report_count_sql("store_quarterly_sales", rp.STORE_QUARTERLY_SALES_SQL),
+])
