@@ -70,11 +70,11 @@ def star_candidates(staging: DataFrame, order_by=STAGING_COLUMNS,
     appended as tie-breakers so the winner is always the same row.
     """
     order = list(order_by) + [c for c in STAGING_COLUMNS if c not in order_by]
-    # One shuffle by order id serves the fact, the time dimension and their
-    # join; both read the same filtered rows so the exchange is shared.  A
-    # staging row without an order or product id cannot be loaded.
-    loadable = staging.filter(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
-    by_order = loadable.repartition("order_id")
+    # Every table is a grouped aggregate straight from staging, so each map
+    # task folds its rows per key before the shuffle: an order, customer or
+    # product holding a large share of the rows never lands whole in one task.
+    # A staging row without an order or product id cannot be loaded.
+    by_order = staging.filter(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
 
     def first(df, key, values):
         return first_by_key(df, key, order, values)
