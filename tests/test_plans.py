@@ -20,3 +20,19 @@ def test_reports_have_no_python_or_cartesian_product(spark, small_dir):
         text = plan_text(job(spark, small_dir))
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
         assert "PythonUDF" not in text and "BatchEvalPython" not in text
+
+
+def test_large_master_join_shuffles_only_the_feed(spark, small_dir, scratch):
+    from tillstar.operators.enrich import match_masters
+    from tillstar.operators.validate import check_lines, valid_lines
+    from tillstar.sources import tables
+    from tillstar.streaming import jobs
+
+    customers, products = jobs.snapshot_masters(
+        spark, tables.customer_master(spark, small_dir), tables.product_master(spark, small_dir),
+        f"{scratch}/snap", bucketed=True)
+    lines = valid_lines(check_lines(tables.feed_lines(spark, small_dir)))
+    text = plan_text(match_masters(lines, customers.hint("merge"), products.hint("merge")))
+    assert "BroadcastExchange" not in text and text.count("SortMergeJoin") == 2
+    assert text.count("Bucketed: true") == 2
+    assert text.count("Exchange hashpartitioning") == 2
