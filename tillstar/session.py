@@ -13,7 +13,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Streaming state (running totals, line dedup keys) lives in RocksDB on
     # local disk rather than the JVM heap, so it can outgrow executor memory.
     "spark.sql.streaming.stateStore.providerClass":
