@@ -84,8 +84,8 @@ def test_rollup_half_year_spikes_quarterly(star):
         half, "product_id", "year", "revenue_first_half", "revenue_second_half", "revenue_total",
         "quantity_first_half", "quantity_second_half", "quantity_total")
     assert half.filter("product_id = 10").first().quantity_total == 16
-    reference = rp.half_year_performance(star, quantity_from="product")
-    assert reference.filter("product_id = 10").first().quantity_total == 4
+    stored_quantity = rp.half_year_performance(star, quantity_from="product")
+    assert stored_quantity.filter("product_id = 10").first().quantity_total == 4
     spikes = rp.daily_sales_spikes(star)
     assert spikes.count() == 10
     outliers = rows(spikes.filter("sales_flag = 'Outlier'"), "product_id", "daily_sales", "avg_daily_sales")
