@@ -13,6 +13,7 @@ load keeps its row, and re-running a load rewrites only its own partition.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -138,12 +139,21 @@ def load_star(spark: SparkSession, staging: DataFrame, warehouse: str, load_id:
               order_by=STAGING_COLUMNS, fact_key=FACT_BY_LINE, summarize: bool = True) -> DataFrame | None:
     """Load staging into the stored star: five dimensions, then the fact, each its own commit.
 
+    A failure while loading a dimension raises before the fact is written.
+
     Returns one row per table: rows_loaded (inserted by this load) and
     rows_skipped (distinct projected staging rows this load did not insert).
     """
     candidates = star_candidates(staging, order_by, fact_key)
-    for name in TABLE_ORDER:
+
+    def insert(name: str) -> None:
         wh.insert_if_absent(spark, warehouse, name, candidates[name], _key(name, fact_key), load_id)
+
+    # The dimensions are independent commits and run as concurrent Spark jobs;
+    # the fact is committed only after every dimension is.
+    with ThreadPoolExecutor(max_workers=len(DIMENSION_ORDER)) as pool:
+        list(pool.map(insert, DIMENSION_ORDER))
+    insert("fact_sales")
     if not summarize:
         return None
     # Distinct projected candidates of all six tables in one pass over staging.

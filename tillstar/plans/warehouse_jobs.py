@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -208,12 +209,14 @@ def feed_to_star(spark: SparkSession, lines: DataFrame, customer_master: DataFra
     # The validated, matched lines feed three outputs; keep them for the run.
     checked = check_lines(lines).persist()
     matched = match_masters(valid_lines(checked, keep_arrival=True), customers, products).persist()
-    wh.insert_if_absent(spark, warehouse, "quarantine_rejects", rejected_lines(checked),
-                        ["file_name", "line_no"], load_id)
-    wh.insert_if_absent(spark, warehouse, "quarantine_unmatched", unmatched_rows(matched),
-                        ["file_name", "line_no"], load_id)
-    wh.insert_if_absent(spark, warehouse, "staging", enriched_rows(matched, ("arrived_at",)),
-                        ["file_name", "line_no"], load_id)
+    outputs = {"quarantine_rejects": rejected_lines(checked),
+               "quarantine_unmatched": unmatched_rows(matched),
+               "staging": enriched_rows(matched, ("arrived_at",))}
+    # Three independent commits, submitted as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        list(pool.map(lambda item: wh.insert_if_absent(spark, warehouse, item[0], item[1],
+                                                       ["file_name", "line_no"], load_id),
+                      outputs.items()))
     matched.unpersist()
     checked.unpersist()
     stored = wh.read_stored(spark, warehouse, "staging").filter(F.col(wh.LOAD_COLUMN) == load_id)
