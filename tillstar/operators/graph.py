@@ -11,6 +11,8 @@ recomputes at most one round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,16 +21,17 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     return edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component): component = the smallest vertex id reachable from the vertex.
 
     Min-label propagation with shortcutting: each round a vertex takes the
     smallest label among itself and its neighbours, then the label of its
-    label, which roughly halves the distance labels must travel.
+    label, which roughly halves the distance labels must travel.  Labels only
+    ever fall, so the loop ends, and it runs until no label changes.
     """
     both = _both_directions(edges).persist()
     labels = vertices.select(F.col("id"), F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = (both.join(labels.withColumnRenamed("id", "src"), "src")
                            .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("nbr")))
         stepped = (labels.join(from_neighbours, "id", "left")
@@ -47,11 +50,13 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
 
 def weighted_pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
-                      tol: float = 1e-12, max_rounds: int = 500, check_every: int = 5) -> DataFrame:
+                      tol: float = 1e-9, check_every: int = 5) -> DataFrame:
     """(id, rank) of a weighted directed graph; vertices without out-links jump uniformly.
 
-    ``edges`` holds (src, dst, weight).  Iterates the power method until the
-    largest change of a rank falls below ``tol``; ranks sum to 1.
+    ``edges`` holds (src, dst, weight).  Iterates the power method until every
+    rank is within ``tol`` of its limit, relative to the smallest rank there
+    can be, ``(1 - damping) / n``; ranks sum to 1.  Each round shrinks the
+    distance to the limit by ``damping`` at least, so the loop ends.
     """
     n = vertices.count()
     if n == 0:
@@ -64,7 +69,9 @@ def weighted_pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.
     ranks = ranks.join(has_links, "id", "left").select(
         "id", "rank", F.coalesce("linked", F.lit(False)).alias("linked")).checkpoint()
     teleport = (1.0 - damping) / n
-    for round_no in range(1, max_rounds + 1):
+    # Remaining distance is at most damping / (1 - damping) times the last total change.
+    enough = max(tol * teleport * (1.0 - damping) / damping, 1e-15)
+    for round_no in count(1):
         flow = (moves.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
                 .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("p")).alias("flow")))
         dangling = ranks.filter(~F.col("linked")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("d"))
@@ -75,8 +82,8 @@ def weighted_pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.
         updated = updated.checkpoint()
         done = False
         if round_no % check_every == 0:
-            delta = updated.agg(F.max(F.abs(F.col("new_rank") - F.col("rank")))).first()[0]
-            done = delta is not None and delta < tol
+            delta = updated.agg(F.sum(F.abs(F.col("new_rank") - F.col("rank")))).first()[0]
+            done = delta <= enough
         ranks = updated.select("id", F.col("new_rank").alias("rank"), "linked")
         if done:
             break
