@@ -4,14 +4,15 @@ Two sets of Jaccard similarity ``t`` or more share at least one of the first
 ``n - ceil(t * n) + 1`` elements of either set under any fixed order.  So only
 these prefixes are joined.
 
-* The order puts shingles that are common in the corpus last, the rest by
-  hash.  Passages that many documents share therefore stay out of prefixes.
-  The order decides the work only, never the result.
+* The order starts with the shingles whose words are rarest in the corpus and
+  ends with those that many documents hold.  Chance phrases and shared
+  passages therefore stay out of prefixes.  The order decides the work only,
+  never the result.
 * Documents with equal sets form one class.  Classes with identical prefix and
   size form one group; groups, not documents, are joined on prefix elements.
 * Groups that meet are expanded to their classes.  A pair of classes is
   verified on its whole shingle sets, after a size test and a lower bound on
-  the difference taken from 64 small counters have thrown out most pairs.
+  the difference, taken from counts by hash range, have thrown out most pairs.
 
 Only connectivity is asked for, so not every pair of a large family of near
 copies is verified.  First each class meets the few smallest classes with
@@ -26,9 +27,11 @@ Sets and shingles are compared by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,10 +40,55 @@ from tillstar.llm.storage import read_table, saved
 from tillstar.operators.graph import connected_components
 
 PIVOTS = 8
-COUNTERS = 64
+#: Shingles to a counter, at least; a set has a power of two of counters.
+PER_COUNTER = 8
 #: A shingle is common if a thousandth of the documents hold it; so at most a
 #: thousand times the shingles of an average document are common.
 COMMON_SHARE = 0.001
+#: A word is frequent if it makes up this share of all words: at most 50,000 are.
+FREQUENT_SHARE = 2e-5
+
+
+@dataclass
+class Frequencies:
+    """What is common in the corpus: shingle hashes, and word hashes with their rarity in bits."""
+
+    shingles: np.ndarray
+    words: np.ndarray
+    bits: np.ndarray
+
+    def rarity(self, word_hashes: np.ndarray) -> np.ndarray:
+        rarest = int(-np.log2(FREQUENT_SHARE)) + 1
+        if not len(self.words):
+            return np.full(len(word_hashes), rarest, dtype=np.int64)
+        at = np.minimum(np.searchsorted(self.words, word_hashes), len(self.words) - 1)
+        return np.where(self.words[at] == word_hashes, self.bits[at], rarest)
+
+    def ordered(self, shingles: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+        """The sorted distinct ``shingles`` of a set, rarest first."""
+        order = (shingles >> np.uint64(8)) | (np.uint64(127) - np.minimum(rarity, 127).astype(np.uint64)) << np.uint64(56)
+        if len(self.shingles):
+            at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
+            order |= (self.shingles[at] == shingles).astype(np.uint64) << np.uint64(63)
+        return shingles[np.argsort(order)]
+
+
+def _hashed_words(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+    found = words(chunk)
+    return RangeHash(chunk.data, FOLDED)(found.starts, found.ends), found.bounds
+
+
+def _sets(each: np.ndarray, bounds: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted distinct shingles of each document, and the word at which each begins."""
+    joined = grams(each, tuple(range(size)))
+    for start, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        if stop - start >= size:
+            shingles, first = np.unique(joined[start:stop - size + 1], return_index=True)
+            yield shingles, first + start
+        elif stop > start:
+            yield grams(each[start:stop], tuple(range(stop - start))), np.array([start])
+        else:
+            yield joined[:0], np.zeros(0, dtype=np.int64)
 
 
 def shingle_sets(chunk: Chunk, size: int) -> list[np.ndarray]:
@@ -49,55 +97,65 @@ def shingle_sets(chunk: Chunk, size: int) -> list[np.ndarray]:
     A document with fewer words than ``size`` has its whole word sequence as
     its only shingle; one without words has none.
     """
-    found = words(chunk)
-    each = RangeHash(chunk.data, FOLDED)(found.starts, found.ends)
-    joined = grams(each, tuple(range(size)))
-    sets = []
-    for start, stop in zip(found.bounds[:-1], found.bounds[1:]):
-        if stop - start >= size:
-            sets.append(np.unique(joined[start:stop - size + 1]))
-        else:
-            sets.append(grams(each[start:stop], tuple(range(stop - start))) if stop > start else joined[:0])
-    return sets
+    return [shingles for shingles, _ in _sets(*_hashed_words(chunk), size)]
 
 
-def _common_shingles(docs: DataFrame, size: int) -> np.ndarray:
-    """Shingles held by about ``COMMON_SHARE`` of all documents or more."""
+def _frequencies(docs: DataFrame, size: int) -> Frequencies:
+    """Count over all documents; what is common overall is common in some batch, and only that is sent on."""
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s for chunk in chunks(batch.column(0)) for s in shingle_sets(chunk, size)]
-            if not sets:
+            shingles, spoken = [], []
+            for chunk in chunks(batch.column(0)):
+                each, bounds = _hashed_words(chunk)
+                spoken.append(each)
+                shingles += [s for s, _ in _sets(each, bounds, size)]
+            if not spoken:
                 continue
-            shingles, held = np.unique(np.concatenate(sets), return_counts=True)
-            often = held >= max(3, COMMON_SHARE * len(batch))
-            yield pa.record_batch([pa.array(shingles[often].view(np.int64)), pa.array(held[often])],
-                                  names=["shingle", "held"])
-
-    total = F.lit(max(3.0, COMMON_SHARE * docs.count()))
-    rows = (docs.select("text").mapInArrow(local, "shingle long, held long")
-            .groupBy("shingle").agg(F.sum("held").alias("held")).where(F.col("held") >= total)
-            .select("shingle").toArrow())
-    return np.sort(rows.column(0).to_numpy().astype(np.int64).view(np.uint64))
-
-
-def _sketcher(size: int, threshold: float, common: np.ndarray):
+            for kind, values, least in (("shingle", shingles, max(3, COMMON_SHARE * len(batch))),
+                                        ("word", spoken, FREQUENT_SHARE * sum(map(len, spoken)))):
+                value, n = np.unique(np.concatenate(values), return_counts=True)
+                value, n = value[n >= least], n[n >= least]
+                yield pa.record_batch([pa.array([kind] * len(n), pa.string()), pa.array(value.view(np.int64)), pa.array(n)],
+                                      names=["kind", "value", "n"])
+            yield pa.record_batch([pa.array(["documents", "words"]), pa.array([0, 0]),
+                                   pa.array([len(batch), sum(map(len, spoken))])], names=["kind", "value", "n"])
+
+    counts = docs.select("text").mapInArrow(local, "kind string, value long, n long")
+    counts = saved(counts.groupBy("kind", "value").agg(F.sum("n").alias("n")), "similar-counts")
+    totals = {r.kind: r.n for r in counts.where("kind in ('documents', 'words')").collect()}
+    least = F.when(F.col("kind") == "shingle", max(3.0, COMMON_SHARE * totals.get("documents", 0))).when(
+        F.col("kind") == "word", FREQUENT_SHARE * totals.get("words", 0))
+    common = counts.where(F.col("n") >= least).orderBy("kind", F.col("value")).toArrow().to_pydict()
+    kind, value, n = (np.array(common[k]) for k in ("kind", "value", "n"))
+    value = value.astype(np.int64).view(np.uint64)
+    spoken = np.flatnonzero(kind == "word")
+    spoken = spoken[np.argsort(value[spoken])]
+    share = n[spoken].astype(float) / max(1, totals.get("words", 0))
+    return Frequencies(np.sort(value[kind == "shingle"]), value[spoken], (-np.log2(share)).astype(np.int64))
+
+
+def _sketcher(size: int, threshold: float, common: Frequencies):
     schema = "doc_id {}, key long, n_shingles long, class long, family long, prefix array<long>, counters binary"
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for chunk in chunks(batch.column(2)):
-                for s in shingle_sets(chunk, size):
+                each, bounds = _hashed_words(chunk)
+                rarity = np.concatenate(([0], np.cumsum(common.rarity(each))))
+                for s, first in _sets(each, bounds, size):
                     n = len(s)
                     if not n:
                         rows.append((0, None, None, None, None))
                         continue
-                    late = np.isin(s, common, assume_unique=True) if len(common) else np.zeros(n, bool)
                     length = n - int(np.ceil(threshold * n - 1e-9)) + 1
-                    prefix = np.concatenate([s[~late], s[late]])[:length]
+                    # a short document's only shingle ends with its words
+                    bits = rarity[np.minimum(first + size, len(each))] - rarity[first] if n > 1 else np.array([0])
+                    prefix = common.ordered(s, bits)[:length]
                     whole = np.sum(mix(s + np.uint64(n)), dtype=np.uint64)
                     family = np.sum(mix(prefix ^ np.uint64(n)), dtype=np.uint64)
-                    counts = np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=COUNTERS)
+                    level = max(3, (n // PER_COUNTER).bit_length())
+                    counts = np.bincount((s >> np.uint64(64 - level)).astype(np.int64), minlength=1 << level)
                     # 48 bits keep the join small; a chance meeting costs one more test
                     rows.append((n, int(whole.view(np.int64)), int(family.view(np.int64)),
                                  (prefix >> np.uint64(16)).astype(np.int64),
@@ -144,18 +202,22 @@ def _pairs(meetings: DataFrame, pivots: int | None) -> DataFrame:
 
 
 def _close_enough(threshold: float):
-    """Keep pairs whose counters allow the similarity: equal parts differ by no more than the sets."""
+    """Keep pairs whose counters allow the similarity: sets differ by no less than their counts do."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             n_a, n_b = (np.asarray(batch.column(i)) for i in (2, 3))
-            c_a, c_b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8)
-                        .reshape(-1, COUNTERS).astype(np.int16) for i in (4, 5))
-            apart = np.abs(c_a - c_b).sum(axis=1)
-            ok = apart * (1 + threshold) <= (1 - threshold) * (n_a + n_b) + 1e-6
-            ok &= np.minimum(n_a, n_b) >= threshold * np.maximum(n_a, n_b) - 1e-6
-            yield batch.select([0, 1]).filter(pa.array(ok))
+            ok = np.minimum(n_a, n_b) >= threshold * np.maximum(n_a, n_b) - 1e-6
+            counters = [batch.column(i) for i in (4, 5)]
+            sizes = np.stack([np.asarray(pc.binary_length(c)) for c in counters], axis=1)
+            for pair in np.unique(sizes[ok], axis=0):
+                rows = np.flatnonzero(ok & (sizes == pair).all(axis=1))
+                a, b = (np.frombuffer(b"".join(c.take(pa.array(rows)).to_pylist()), np.uint8)
+                        .reshape(len(rows), pair.min(), -1).astype(np.int32).sum(axis=2) for c in counters)
+                apart = np.abs(a - b).sum(axis=1)
+                ok[rows] = apart * (1 + threshold) <= (1 - threshold) * (n_a[rows] + n_b[rows]) + 1e-6
+            yield batch.select([0, 1]).filter(pa.array(ok, pa.bool_()))
     return keep
 
 
@@ -201,7 +263,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
     null ``doc_id`` takes part like any other and is never the smallest unless
     it is alone.  Other columns are ignored.
     """
-    common = _common_shingles(docs, shingle_words)
+    common = _frequencies(docs, shingle_words)
     sketch, schema = _sketcher(shingle_words, percent / 100, common)
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
     sketches = saved(keyed.mapInArrow(sketch, schema.format(dict(docs.dtypes)["doc_id"])),
