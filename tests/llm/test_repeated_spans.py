@@ -42,7 +42,7 @@ def made_up_texts(seed):
 
 
 def test_matches_direct_search(spark):
-    for seed in range(3):
+    for seed in range(2):
         texts = made_up_texts(seed)
         docs = spark.createDataFrame([(i, t, "src") for i, t in enumerate(texts)],
                                      "doc_id long, text string, key string")

@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.bytekit import RangeHash, chunks, mix
+from tillstar.llm.keyfilter import KeyFilter
 from tillstar.llm.storage import read_table, saved
 
 MIN_BYTES = 200
@@ -171,12 +172,11 @@ def repeated_ranges(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
                       .agg(F.count("*").alias("n"), F.min(F.struct("key", "first")).alias("at")), "repeat-stretches")
     equal = runs.where("not whole").join(stretches.where("n > 1").select("core", "hull"), ["core", "hull"])
 
-    asked = (stretches.select("at.*", (F.col("n") == 1).alias("wanted"))
-             .groupBy("key").agg(F.collect_list(F.struct("first", "wanted")).alias("asked")))
+    asked = saved(stretches.select("at.*", (F.col("n") == 1).alias("wanted"))
+                  .groupBy("key").agg(F.collect_list(F.struct("first", "wanted")).alias("asked")), "repeat-asked")
     emit, schema = _blocks_of(min_bytes)
-    blocks = saved(_in_shared_buckets(
-        docs.select("key", "text").join(asked, "key").mapInArrow(emit, schema)),
-        "repeat-blocks")
+    holders = KeyFilter(asked, "key").keep(docs.select("key", "text"), "key")
+    blocks = saved(_in_shared_buckets(holders.join(asked, "key").mapInArrow(emit, schema)), "repeat-blocks")
     sizes = blocks.where("not whole").groupBy("core", "hull").agg(F.count("*").alias("n"))
     split = blocks.where("not whole").join(sizes, ["core", "hull"])
 
@@ -238,9 +238,12 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, keep_text
     lose what they share.  Other columns are ignored.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
-    ranges = (repeated_ranges(keyed, min_bytes).groupBy("key")
-              .agg(F.collect_list(F.struct("first", "stop")).alias("ranges")))
-    return (keyed.join(ranges, "key", "left").select("doc_id", "text", "ranges")
+    ranges = saved(repeated_ranges(keyed, min_bytes).groupBy("key")
+                   .agg(F.collect_list(F.struct("first", "stop")).alias("ranges")), "repeat-ranges")
+    # Documents without a repeat need no join, so their texts are not shuffled.
+    affected, columns = KeyFilter(ranges, "key"), ["doc_id", "text", "ranges"]
+    clean = affected.keep(keyed, "key", present=False).withColumn("ranges", F.lit(None).cast(ranges.schema["ranges"].dataType))
+    return (affected.keep(keyed, "key").join(ranges, "key", "left").select(columns).unionByName(clean.select(columns))
             .mapInArrow(_cutter(min_bytes, keep_text),
                         f"doc_id {dict(docs.dtypes)['doc_id']}, n_bytes long, n_removed long, n_spans long, "
                         "kept_sha256 string, kept_text string"))

@@ -36,6 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.bytekit import FOLDED, Chunk, RangeHash, chunks, grams, mix, words
+from tillstar.llm.keyfilter import KeyFilter
 from tillstar.llm.storage import read_table, saved
 from tillstar.operators.graph import connected_components
 
@@ -173,10 +174,10 @@ def _meetings(sketches: DataFrame, classes: DataFrame) -> DataFrame:
     families = sketches.groupBy("family").agg(F.first("prefix").alias("prefix"))
     elements = families.select("family", F.explode("prefix").alias("element"))
     shared = elements.groupBy("element").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    members = classes.select("family", "class")
+    members = classes.select("family", "class", "n_shingles")
     within = members.groupBy("family").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    return (elements.join(shared, "element").join(members, "family").select("element", "class")
-            .unionByName(members.join(within, "family").select(F.col("family").alias("element"), "class")))
+    return (elements.join(shared, "element").join(members, "family").select("element", "class", "n_shingles")
+            .unionByName(members.join(within, "family").select(F.col("family").alias("element"), "class", "n_shingles")))
 
 
 def _apart(meetings: DataFrame, components: DataFrame | None) -> DataFrame:
@@ -190,14 +191,19 @@ def _apart(meetings: DataFrame, components: DataFrame | None) -> DataFrame:
     return placed.join(mixed, "element")
 
 
-def _pairs(meetings: DataFrame, pivots: int | None) -> DataFrame:
-    """Distinct pairs in different components that share an element; with ``pivots``, only of its smallest classes."""
-    other = meetings.select("element", F.col("class").alias("b"), F.col("component").alias("component_b"))
+def _pairs(meetings: DataFrame, pivots: int | None, percent: int) -> DataFrame:
+    """Distinct pairs in different components that share an element and are of similar size.
+
+    With ``pivots``, only pairs with one of the smallest classes of the element.
+    """
+    other = meetings.select("element", F.col("class").alias("b"), F.col("component").alias("component_b"),
+                            F.col("n_shingles").alias("n_b"))
     if pivots:
         rank = F.row_number().over(Window.partitionBy("element").orderBy("b"))
         other = other.withColumn("rank", rank).where(F.col("rank") <= pivots).drop("rank")
     found = (meetings.withColumnRenamed("class", "a").join(other, "element")
-             .where("component <> component_b" + ("" if pivots else " and a < b")))
+             .where("component <> component_b" + ("" if pivots else " and a < b"))
+             .where(f"100 * n_shingles >= {percent} * n_b and 100 * n_b >= {percent} * n_shingles"))
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -234,14 +240,19 @@ def _linked(size: int, percent: int):
     return keep
 
 
-def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, classes: DataFrame, keyed: DataFrame, size: int, percent: int) -> DataFrame:
     def side(name: str, table: DataFrame, *columns: str) -> DataFrame:
         return table.select(F.col("class").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
 
-    likely = (pairs.join(side("a", classes, "n_shingles", "counters"), "a")
-              .join(side("b", classes, "n_shingles", "counters"), "b")
-              .select("a", "b", "n_shingles_a", "n_shingles_b", "counters_a", "counters_b")
-              .mapInArrow(_close_enough(percent / 100), "a long, b long"))
+    likely = saved(pairs.join(side("a", classes, "n_shingles", "counters"), "a")
+                   .join(side("b", classes, "n_shingles", "counters"), "b")
+                   .select("a", "b", "n_shingles_a", "n_shingles_b", "counters_a", "counters_b")
+                   .mapInArrow(_close_enough(percent / 100), "a long, b long"), "similar-likely")
+    # The whole text of each class in these pairs, from one of its copies.
+    ends = likely.select(F.col("a").alias("class")).union(likely.select("b")).distinct()
+    wanted = ends.join(classes.select("class", "key"), "class")
+    texts = saved(KeyFilter(wanted, "key").keep(keyed, "key").join(wanted, "key").select("class", "text"),
+                  "similar-texts")
     return (likely.join(side("b", texts, "text"), "b").join(side("a", texts, "text"), "a")
             .select("a", "b", "text_a", "text_b").mapInArrow(_linked(size, percent), "a long, b long"))
 
@@ -273,16 +284,13 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
                                                 F.min("key").alias("key")), "similar-classes")
     meetings = saved(_meetings(filled, classes), "similar-meetings")
 
-    # Whole texts of the classes that meet any other, one copy each.
-    met = meetings.select("class").distinct().join(classes.select("class", "key"), "class")
-    texts = saved(keyed.join(met, "key").select("class", "text"), "similar-texts")
-
-    first = meetings.groupBy("class").agg(F.min("element").alias("element"))
-    links = saved(_verified(_pairs(_apart(first, None), PIVOTS), classes, texts, shingle_words, percent),
+    copies = keyed.select("key", "text")
+    first = meetings.groupBy("class", "n_shingles").agg(F.min("element").alias("element"))
+    links = saved(_verified(_pairs(_apart(first, None), PIVOTS, percent), classes, copies, shingle_words, percent),
                   "similar-links")
     for pivots in (PIVOTS, None):
         apart = saved(_apart(meetings, _components(links)), "similar-apart")
-        more = saved(_verified(_pairs(apart, pivots), classes, texts, shingle_words, percent), "similar-links")
+        more = saved(_verified(_pairs(apart, pivots, percent), classes, copies, shingle_words, percent), "similar-links")
         links = links.unionByName(more)
 
     placed = classes.select("class").join(_components(links).withColumnRenamed("id", "class"), "class", "left")
