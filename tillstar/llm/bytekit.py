@@ -55,9 +55,9 @@ class Chunk:
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[Chunk]:
     """Split a string column into chunks of whole documents; nulls read as empty."""
-    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     if not len(texts):
         return
+    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8)
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     start = 0
@@ -68,6 +68,13 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[Chunk]:
         start = stop
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what is built for one stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 @lru_cache(maxsize=1)
 def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     def run(base: int) -> np.ndarray:

@@ -23,7 +23,7 @@ class KeyFilter:
     """
 
     def __init__(self, keys: DataFrame, column: str):
-        slot = F.pmod(F.col(column), F.lit(SLOTS))
+        slot = F.pmod(F.col(column), F.lit(SLOTS)) + 1  # bitmap functions count from 1
         rows = (keys.where(F.col(column).isNotNull())
                 .groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect())

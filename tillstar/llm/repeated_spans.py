@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm.bytekit import RangeHash, chunks, mix
+from tillstar.llm.bytekit import RangeHash, chunks, mix, slices
 from tillstar.llm.keyfilter import KeyFilter
 from tillstar.llm.storage import read_table, saved
 
@@ -86,7 +86,7 @@ def _runs_of(min_bytes: int):
     schema = "core long, hull long, key long, first long, stop long"
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             keys = np.asarray(batch.column(0))
             for chunk in chunks(batch.column(1)):
                 hashes = RangeHash(chunk.data)
@@ -108,7 +108,7 @@ def _blocks_of(min_bytes: int):
               "low int, head binary, tail binary")
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             keys = np.asarray(batch.column(0))
             asked = batch.column(2)
             for chunk in chunks(batch.column(1)):
@@ -202,7 +202,7 @@ def repeated_ranges(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
 def _cutter(min_bytes: int, keep_text: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for text, ranges in zip(batch.column(1), batch.column(2)):
                 data = (text.as_py() or "").encode()

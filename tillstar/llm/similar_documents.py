@@ -35,7 +35,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.llm.bytekit import FOLDED, Chunk, RangeHash, chunks, grams, mix, words
+from tillstar.llm.bytekit import FOLDED, Chunk, RangeHash, chunks, grams, mix, slices, words
 from tillstar.llm.keyfilter import KeyFilter
 from tillstar.llm.storage import read_table, saved
 from tillstar.operators.graph import connected_components
@@ -104,7 +104,7 @@ def shingle_sets(chunk: Chunk, size: int) -> list[np.ndarray]:
 def _frequencies(docs: DataFrame, size: int) -> Frequencies:
     """Count over all documents; what is common overall is common in some batch, and only that is sent on."""
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 2500):
             shingles, spoken = [], []
             for chunk in chunks(batch.column(0)):
                 each, bounds = _hashed_words(chunk)
@@ -139,7 +139,7 @@ def _sketcher(size: int, threshold: float, common: Frequencies):
     schema = "doc_id {}, key long, n_shingles long, class long, family long, prefix array<long>, counters binary"
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 2500):
             rows = []
             for chunk in chunks(batch.column(2)):
                 each, bounds = _hashed_words(chunk)
@@ -230,7 +230,7 @@ def _close_enough(threshold: float):
 def _linked(size: int, percent: int):
     """Keep pairs of texts whose shingle sets reach the similarity."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 200):
             sides = [[s for chunk in chunks(batch.column(i)) for s in shingle_sets(chunk, size)] for i in (2, 3)]
             ok = []
             for a, b in zip(*sides):
