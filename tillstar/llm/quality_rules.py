@@ -52,7 +52,7 @@ def _with_repeat_words(docs: DataFrame) -> DataFrame:
     # Windows overlap, so each adds only the words since the one before it.
     added = lambda start, i: F.when(i == 0, F.lit(3)).otherwise(F.least(F.lit(3), start - F.get("_repeats", i - 1)))
     counted = F.aggregate(F.transform("_repeats", added), F.lit(0), lambda total, n: total + n)
-    return docs.withColumn("n_repeat_words", counted.cast("long")).drop("_windows", "_repeats")
+    return docs.withColumn("_repeat_words", counted.cast("long")).drop("_windows", "_repeats")
 
 
 def with_measures(docs: DataFrame) -> DataFrame:
@@ -61,17 +61,18 @@ def with_measures(docs: DataFrame) -> DataFrame:
     split_words = F.filter(F.split(F.translate(text, _BLANKS, " " * len(_BLANKS)), " "), lambda w: w != "")
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)) != "")
     counted = _with_repeat_words(docs.withColumn("_words", split_words).withColumn("_lines", lines))
-    return (counted
-            .withColumns({
-                "n_words": F.size("_words").cast("long"),
-                "word_chars": F.length(F.array_join("_words", "")).cast("long"),
-                "n_symbols": F.length(F.regexp_replace(text, "[^#*$%&|<>]+", "")).cast("long"),
-                "n_shouts": F.length(F.regexp_replace(text, "[^!]+", "")).cast("long"),
-                "n_lines": F.size("_lines").cast("long"),
-                "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long")})
-            .drop("_words", "_lines")
-            .withColumn("base_failed", F.expr(f"n_words < {MIN_WORDS} or "
-                                              f"100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")))
+    # Generated columns are a barrier: a filter on a plain column would be moved
+    # below and repeat its whole expression, once for every use.
+    counts = F.inline(F.array(F.struct(
+        F.size("_words").cast("long").alias("n_words"),
+        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
+        F.length(F.regexp_replace(text, "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
+        F.length(F.regexp_replace(text, "[^!]+", "")).cast("long").alias("n_shouts"),
+        F.size("_lines").cast("long").alias("n_lines"),
+        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
+        F.col("_repeat_words").alias("n_repeat_words"))))
+    failed = f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
+    return counted.select(*docs.columns, counts).withColumn("base_failed", F.expr(failed))
 
 
 def _bin(measure: str) -> Column:
@@ -119,7 +120,7 @@ def cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang") -> Da
     tests = per_rule.agg(F.greatest(F.count("*"), F.lit(1)).alias("tests"))  # one row
     tried = per_rule.crossJoin(tests).select("stratum", "rule", "n", "bins", "tests", F.explode(F.sequence(F.lit(1), F.lit(TOP_BIN))).alias("bin"))
     rejected = F.aggregate("bins", F.lit(0.0), lambda acc, b: acc + F.when(b["bin"] >= F.col("bin"), b["n"]).otherwise(0))
-    safe = (tried.withColumn("k", rejected).where(F.col("k") < F.col("n") * FALSE_REJECTS)
+    safe = (tried.select("*", F.explode(F.array(rejected)).alias("k")).where(F.col("k") < F.col("n") * FALSE_REJECTS)
             .where(_chance_of_so_few(F.col("k"), F.col("n"), FALSE_REJECTS)
                    <= F.lit(CONFIDENCE_ERROR) / F.col("tests")))
     return safe.groupBy("stratum").agg(*(F.min(F.when(F.col("rule") == rule, F.col("bin"))).alias(f"cut_{rule}")

@@ -305,11 +305,11 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
 def one_of_each_group(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without near copies: of each group the one with the smallest ``doc_id`` stays.
 
-    Of repeated rows one stays.  Documents without words, or with a null
-    ``doc_id`` that are alone in their group, all stay.
+    Of repeated rows one stays.  Documents without words and rows with a null
+    ``doc_id``, which nothing could name, all stay.
     """
     groups = similar_groups(docs, shingle_words, percent).where("n_shingles > 0 and component_id is not null")
-    extra = saved(groups.where("doc_id is null or doc_id <> component_id").select("doc_id").distinct(), "similar-extra")
+    extra = saved(groups.where("doc_id <> component_id").select("doc_id").distinct(), "similar-extra")
     again = saved(groups.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"), "similar-again")
     copies = docs.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     kept = docs.join(extra.unionByName(again), "doc_id", "left_anti")
