@@ -61,3 +61,10 @@ def test_numbers(spark):
                                "t string, prev double, cur double")
     rows = df.select(digits_or_zero("t").alias("z"), pct_change("cur", "prev").alias("p")).collect()
     assert [(r.z, r.p) for r in rows] == [(20190101, 212.5), (0, 0.0), (0, 0.0)]
+
+
+def test_integers_do_not_end_in_a_line_break(spark):
+    from tillstar.functions.numbers import digits_or_zero, parse_long
+    texts = spark.createDataFrame([("12\r",), ("12\n",), (" 12 ",), ("12",)], "t string")
+    got = [tuple(r) for r in texts.select(parse_long("t"), digits_or_zero("t")).collect()]
+    assert got == [(None, 0), (None, 0), (12, 0), (12, 12)]

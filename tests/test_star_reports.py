@@ -112,14 +112,14 @@ def test_spike_threshold_is_strict(spark):
 
 def test_load_is_insert_only_and_rerunnable(spark, staged, scratch):
     warehouse = f"{scratch}/warehouse"
-    first = {r.table_name: r.rows_loaded for r in load_star(spark, staged, warehouse, 1, order_by=ORDER).collect()}
+    first = {r.table_name: r.rows_loaded for r in load_star(spark, staged, warehouse, "1", order_by=ORDER).collect()}
     assert first["fact_sales"] == 10 and first["dim_time"] == 9
-    again = {r.table_name: r.rows_loaded for r in load_star(spark, staged, warehouse, 2, order_by=ORDER).collect()}
+    again = {r.table_name: r.rows_loaded for r in load_star(spark, staged, warehouse, "2", order_by=ORDER).collect()}
     assert set(again.values()) == {0}
-    retried = {r.table_name: r.rows_loaded for r in load_star(spark, staged, warehouse, 1, order_by=ORDER).collect()}
+    retried = {r.table_name: r.rows_loaded for r in load_star(spark, staged, warehouse, "1", order_by=ORDER).collect()}
     assert retried == first
     renamed = staged.withColumn("product_name", F.lit("Renamed"))
-    load_star(spark, renamed, warehouse, 3, order_by=ORDER)
+    load_star(spark, renamed, warehouse, "3", order_by=ORDER)
     stored = read_star(spark, warehouse)
     assert {r.product_name for r in stored.dim_product.collect()} == {"Kettle", "Mug", "Lamp", "Sample"}
     assert stored.fact.count() == 10
@@ -128,10 +128,10 @@ def test_load_is_insert_only_and_rerunnable(spark, staged, scratch):
 def test_view_sees_later_loads(spark, staged, scratch):
     warehouse = f"{scratch}/wh"
     early = staged.filter("line_no <= 4")
-    load_star(spark, early, warehouse, 1, order_by=ORDER, summarize=False)
+    load_star(spark, early, warehouse, "1", order_by=ORDER, summarize=False)
     view = rp.create_store_quarterly_view(spark, warehouse, "quarterly_test_view")
     before = view.agg(F.sum("total_quarterly_sales")).first()[0]
-    load_star(spark, staged, warehouse, 2, order_by=ORDER, summarize=False)
+    load_star(spark, staged, warehouse, "2", order_by=ORDER, summarize=False)
     after = spark.table("quarterly_test_view").agg(F.sum("total_quarterly_sales")).first()[0]
     assert before == 80 and after == 440
 
@@ -147,5 +147,16 @@ def test_created_star_is_empty_then_loads(spark, staged, scratch):
     create_star(spark, warehouse)
     empty = read_star(spark, warehouse)
     assert empty.fact.count() == 0 and "sales" in empty.fact.columns
-    load_star(spark, staged, warehouse, 1, order_by=ORDER, summarize=False)
+    load_star(spark, staged, warehouse, "1", order_by=ORDER, summarize=False)
     assert read_star(spark, warehouse).fact.count() == 10
+
+
+def test_two_batches_and_a_stream_share_a_warehouse(spark, scratch):
+    """Different loads never replace each other's rows; a repeated load changes nothing."""
+    from tillstar.sources import warehouse as wh
+    rows = lambda keys, value: spark.createDataFrame([(k, value) for k in keys], "order_id long, v string")
+    stored = lambda: sorted((r.order_id, r.v) for r in wh.read_stored(spark, scratch, "t").collect())
+    for load_id, keys, value in (("2020-01-01", (1, 2, 3), "a"), ("stream-0", (3, 4), "b"), ("2019-12-31", (4, 5), "c"),
+                                 ("stream-0", (3, 4), "b"), ("2020-01-01", (1, 2, 3), "a")):
+        wh.insert_if_absent(spark, scratch, "t", rows(keys, value), ["order_id"], load_id)
+    assert stored() == [(1, "a"), (2, "a"), (3, "a"), (4, "b"), (5, "c")]

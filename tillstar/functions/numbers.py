@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillstar.schemas import MONEY
 
 # A signed integer: optional sign, then digits only (leading zeros allowed).
-_SIGNED_INT = r"^[+-]?[0-9]+$"
-_DIGITS = r"^[0-9]+$"
+_SIGNED_INT = r"\A[+-]?[0-9]+\z"
+_DIGITS = r"\A[0-9]+\z"
 
 
 def _col(c) -> Column:

@@ -135,10 +135,12 @@ def _key(name: str, fact_key) -> list[str]:
     return [_PROJECTIONS[name][0]]
 
 
-def load_star(spark: SparkSession, staging: DataFrame, warehouse: str, load_id: int = 1,
+def load_star(spark: SparkSession, staging: DataFrame, warehouse: str, load_id: str,
               order_by=STAGING_COLUMNS, fact_key=FACT_BY_LINE, summarize: bool = True) -> DataFrame | None:
     """Load staging into the stored star: five dimensions, then the fact, each its own commit.
 
+    ``load_id`` names this load among all that ever go into the warehouse.  The
+    same id again repeats that load; every new batch needs an id of its own.
     A failure while loading a dimension raises before the fact is written.
 
     Returns one row per table: rows_loaded (inserted by this load) and
@@ -173,7 +175,7 @@ def create_star(spark: SparkSession, warehouse: str) -> None:
     """
     for name in TABLE_ORDER:
         if wh.read_stored(spark, warehouse, name) is None:
-            empty = spark.createDataFrame([], STAR_SCHEMAS[name] + f", {wh.LOAD_COLUMN} int")
+            empty = spark.createDataFrame([], STAR_SCHEMAS[name] + f", {wh.LOAD_COLUMN} string")
             empty.write.mode("overwrite").partitionBy(wh.LOAD_COLUMN).parquet(wh.table_path(warehouse, name))
 
 

@@ -77,7 +77,7 @@ def integrity_report(star: Star) -> DataFrame:
 def run_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load staging into a new warehouse; the summary counts rows loaded and skipped per table."""
     warehouse = fresh_dir(spark, "warehouse")
-    return load_star(spark, tables.staging_backlog(spark, data_dir), warehouse, load_id=1)
+    return load_star(spark, tables.staging_backlog(spark, data_dir), warehouse, load_id="backlog")
 
 
 def run_dim_product_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def run_fact_sales_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star from staging, then check the stored tables against the declared rules."""
     warehouse = fresh_dir(spark, "warehouse")
-    load_star(spark, tables.staging_backlog(spark, data_dir), warehouse, load_id=1, summarize=False)
+    load_star(spark, tables.staging_backlog(spark, data_dir), warehouse, load_id="backlog", summarize=False)
     return integrity_report(read_star(spark, warehouse))
 
 
@@ -161,7 +161,7 @@ def run_daily_sales_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_store_quarterly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star, create the quarterly view over the stored tables and read it back sorted."""
     warehouse = fresh_dir(spark, "warehouse")
-    load_star(spark, tables.staging_backlog(spark, data_dir), warehouse, load_id=1, summarize=False)
+    load_star(spark, tables.staging_backlog(spark, data_dir), warehouse, load_id="backlog", summarize=False)
     return rp.create_store_quarterly_view(spark, warehouse)
 
 
@@ -187,14 +187,14 @@ def run_report_suite_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star from staging if not loaded, then write all ten reports."""
     warehouse = fresh_dir(spark, "warehouse")
     if wh.read_stored(spark, warehouse, "fact_sales") is None:
-        load_star(spark, tables.staging_backlog(spark, data_dir), warehouse, load_id=1, summarize=False)
+        load_star(spark, tables.staging_backlog(spark, data_dir), warehouse, load_id="backlog", summarize=False)
     return export_reports(spark, warehouse)
 
 
 # --- the batch pipeline over landed feed lines ------------------------------
 
 def feed_to_star(spark: SparkSession, lines: DataFrame, customer_master: DataFrame,
-                 product_master: DataFrame, warehouse: str, load_id: int = 1) -> Star:
+                 product_master: DataFrame, warehouse: str, load_id: str) -> Star:
     """Validate, enrich, stage and load one batch of landed lines into the warehouse.
 
     Master snapshots are written once and read back for the whole run;
@@ -219,7 +219,7 @@ def feed_to_star(spark: SparkSession, lines: DataFrame, customer_master: DataFra
                       outputs.items()))
     matched.unpersist()
     checked.unpersist()
-    stored = wh.read_stored(spark, warehouse, "staging").filter(F.col(wh.LOAD_COLUMN) == load_id)
+    stored = wh.read_stored(spark, warehouse, "staging").filter(F.col(wh.LOAD_COLUMN).cast("string") == load_id)
     load_star(spark, stored.drop(wh.LOAD_COLUMN), warehouse, load_id=load_id, order_by=LANDING_ORDER,
               summarize=False)
     return read_star(spark, warehouse)
@@ -228,7 +228,7 @@ def feed_to_star(spark: SparkSession, lines: DataFrame, customer_master: DataFra
 def run_feed_to_star_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = fresh_dir(spark, "warehouse")
     star = feed_to_star(spark, tables.feed_lines(spark, data_dir), tables.customer_master(spark, data_dir),
-                        tables.product_master(spark, data_dir), warehouse)
+                        tables.product_master(spark, data_dir), warehouse, load_id="feed")
     return star.fact.select("order_id", "product_id", "customer_id", "store_id", "supplier_id",
                             "sales", "quantity")
 
@@ -236,13 +236,15 @@ def run_feed_to_star_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the backlog (load 1), then the newly enriched feed (load 2), into one star."""
     warehouse = fresh_dir(spark, "warehouse")
-    load_star(spark, tables.staging_backlog(spark, data_dir), warehouse, load_id=1, summarize=False)
+    load_star(spark, tables.staging_backlog(spark, data_dir), warehouse, load_id="backlog", summarize=False)
     staged = enrich_feed(tables.feed_lines(spark, data_dir), tables.customer_master(spark, data_dir),
                          tables.product_master(spark, data_dir), keep_arrival=True)[0]
-    load_star(spark, staged, warehouse, load_id=2, order_by=LANDING_ORDER, summarize=False)
+    # Stored once, as each of the six tables is loaded from it.
+    staged = spark.read.parquet(wh.replace_table(staged, warehouse, "staging"))
+    load_star(spark, staged, warehouse, load_id="feed", order_by=LANDING_ORDER, summarize=False)
     fact = read_star(spark, warehouse).fact
     return fact.select("order_id", "product_id", "customer_id", "store_id", "supplier_id", "sales",
-                       "quantity", F.col(wh.LOAD_COLUMN).cast("int").alias("load_no"))
+                       "quantity", F.when(F.col(wh.LOAD_COLUMN) == "backlog", 1).otherwise(2).alias("load_no"))
 
 
 

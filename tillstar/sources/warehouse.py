@@ -1,10 +1,11 @@
 """A warehouse of Parquet tables under one shared folder.
 
 Each table is a folder partitioned by ``load_id``.  A load writes only its own
-partition (dynamic partition overwrite) and compares against *earlier* loads,
+partition (dynamic partition overwrite) and compares against all *other* loads,
 so re-running or retrying a load rewrites the same rows: the write is
-idempotent, stored rows of earlier loads never change, and keys already stored
-are never inserted again (insert-if-absent).
+idempotent, stored rows of other loads never change, and keys already stored
+are never inserted again (insert-if-absent).  Load ids are texts that name one
+load of one source for good, such as a feed's date or a stream and its batch.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ def read_stored(spark: SparkSession, warehouse: str, name: str) -> DataFrame | N
 
 
 def insert_if_absent(spark: SparkSession, warehouse: str, name: str, incoming: DataFrame,
-                     key: list[str] | tuple[str, ...], load_id: int) -> None:
-    """Store rows of ``incoming`` whose key no earlier load stored, as load ``load_id``.
+                     key: list[str] | tuple[str, ...], load_id: str) -> None:
+    """Store rows of ``incoming`` whose key no other load stored, as load ``load_id``.
 
     ``incoming`` must already hold one row per key (the winner of its load).
     """
@@ -41,8 +42,8 @@ def insert_if_absent(spark: SparkSession, warehouse: str, name: str, incoming: D
     stored = read_stored(spark, warehouse, name)
     new_rows = incoming
     if stored is not None:
-        earlier = stored.filter(F.col(LOAD_COLUMN) < F.lit(load_id)).select(*key)
-        new_rows = incoming.join(earlier, key, "left_anti")
+        others = stored.filter(F.col(LOAD_COLUMN).cast("string") != F.lit(load_id)).select(*key)
+        new_rows = incoming.join(others, key, "left_anti")
     (new_rows.withColumn(LOAD_COLUMN, F.lit(load_id))
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
@@ -50,11 +51,11 @@ def insert_if_absent(spark: SparkSession, warehouse: str, name: str, incoming: D
      .parquet(table_path(warehouse, name)))
 
 
-def rows_in_load(spark: SparkSession, warehouse: str, name: str, load_id: int) -> int:
+def rows_in_load(spark: SparkSession, warehouse: str, name: str, load_id: str) -> int:
     stored = read_stored(spark, warehouse, name)
     if stored is None:
         return 0
-    return stored.filter(F.col(LOAD_COLUMN) == F.lit(load_id)).count()
+    return stored.filter(F.col(LOAD_COLUMN).cast("string") == F.lit(load_id)).count()
 
 
 def replace_table(df: DataFrame, warehouse: str, name: str) -> str:
