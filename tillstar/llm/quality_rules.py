@@ -46,8 +46,8 @@ def _with_repeat_words(docs: DataFrame) -> DataFrame:
     at = F.sequence(F.lit(0), F.greatest(F.size("_words") - 3, F.lit(0)))
     window = lambda i: F.struct(F.xxhash64(*(F.get("_words", i + k) for k in range(3))).alias("h"), i.alias("at"))
     same = lambda i, w: F.coalesce(F.get("_windows", i)["h"] == w["h"], F.lit(False))
-    docs = docs.withColumn("_windows", F.array_sort(F.transform(at, window)))
-    docs = docs.withColumn("_repeats", F.array_sort(F.transform(
+    docs = docs.withColumn("_windows", F.sort_array(F.transform(at, window)))
+    docs = docs.withColumn("_repeats", F.sort_array(F.transform(
         F.filter("_windows", lambda w, i: same(i + 1, w) | same(i - 1, w)), lambda w: w["at"])))
     # Windows overlap, so each adds only the words since the one before it.
     added = lambda start, i: F.when(i == 0, F.lit(3)).otherwise(F.least(F.lit(3), start - F.get("_repeats", i - 1)))
