@@ -11,8 +11,9 @@ these prefixes are joined.
 * Documents with equal sets form one class.  Classes with identical prefix and
   size form one group; groups, not documents, are joined on prefix elements.
 * Groups that meet are expanded to their classes.  A pair of classes is
-  verified on its whole shingle sets, after a size test and a lower bound on
-  the difference, taken from counts by hash range, have thrown out most pairs.
+  verified on its whole shingle sets, after a size test and two lower bounds on
+  the difference have thrown out most pairs: one from parity bits, tested
+  inside the join, and one from counts by hash range, for very long texts.
 
 Only connectivity is asked for, so not every pair of a large family of near
 copies is verified.  First each class meets the few smallest classes with
@@ -43,6 +44,8 @@ from tillstar.operators.graph import connected_components
 PIVOTS = 8
 #: Shingles to a counter, at least; a set has a power of two of counters.
 PER_COUNTER = 8
+#: 64-bit words of parity bits: bit i tells whether a set has an odd number of shingles that hash to i.
+PARITY_WORDS = 16
 #: A shingle is common if a thousandth of the documents hold it; so at most a
 #: thousand times the shingles of an average document are common.
 COMMON_SHARE = 0.001
@@ -135,8 +138,13 @@ def _frequencies(docs: DataFrame, size: int) -> Frequencies:
     return Frequencies(np.sort(value[kind == "shingle"]), value[spoken], (-np.log2(share)).astype(np.int64))
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    bits = np.bincount((shingles % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
 def _sketcher(size: int, threshold: float, common: Frequencies):
-    schema = "doc_id {}, key long, n_shingles long, class long, family long, prefix array<long>, counters binary"
+    schema = "doc_id {}, key long, n_shingles long, class long, family long, prefix array<long>, counters binary, parity array<long>"
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2500):
@@ -147,7 +155,7 @@ def _sketcher(size: int, threshold: float, common: Frequencies):
                 for s, first in _sets(each, bounds, size):
                     n = len(s)
                     if not n:
-                        rows.append((0, None, None, None, None))
+                        rows.append((0, None, None, None, None, None))
                         continue
                     length = n - int(np.ceil(threshold * n - 1e-9)) + 1
                     # a short document's only shingle ends with its words
@@ -160,12 +168,12 @@ def _sketcher(size: int, threshold: float, common: Frequencies):
                     # 48 bits keep the join small; a chance meeting costs one more test
                     rows.append((n, int(whole.view(np.int64)), int(family.view(np.int64)),
                                  (prefix >> np.uint64(16)).astype(np.int64),
-                                 np.minimum(counts, 255).astype(np.uint8).tobytes()))
-            columns = list(zip(*rows)) if rows else [[]] * 5
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary())
+                                 np.minimum(counts, 255).astype(np.uint8).tobytes(), _parity(s)))
+            columns = list(zip(*rows)) if rows else [[]] * 6
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64()))
             yield pa.record_batch([batch.column(0), batch.column(1),
                                    *(pa.array(c, k) for c, k in zip(columns, kinds))],
-                                  names=["doc_id", "key", "n_shingles", "class", "family", "prefix", "counters"])
+                                  names=["doc_id", "key", "n_shingles", "class", "family", "prefix", "counters", "parity"])
     return sketch, schema
 
 
@@ -191,19 +199,24 @@ def _apart(meetings: DataFrame, components: DataFrame | None) -> DataFrame:
     return placed.join(mixed, "element")
 
 
-def _pairs(meetings: DataFrame, pivots: int | None, percent: int) -> DataFrame:
-    """Distinct pairs in different components that share an element and are of similar size.
+def _pairs(meetings: DataFrame, classes: DataFrame, pivots: int | None, percent: int) -> DataFrame:
+    """Distinct pairs in different components that share an element and may be similar enough.
 
-    With ``pivots``, only pairs with one of the smallest classes of the element.
+    Sizes must be alike, and no more parity bits may differ than shingles may:
+    every bit that differs stands for a shingle that only one set has.  With
+    ``pivots``, only pairs with one of the smallest classes of the element.
     """
+    meetings = meetings.join(classes.select("class", "parity"), "class")
     other = meetings.select("element", F.col("class").alias("b"), F.col("component").alias("component_b"),
-                            F.col("n_shingles").alias("n_b"))
+                            F.col("n_shingles").alias("n_b"), F.col("parity").alias("parity_b"))
     if pivots:
         rank = F.row_number().over(Window.partitionBy("element").orderBy("b"))
         other = other.withColumn("rank", rank).where(F.col("rank") <= pivots).drop("rank")
+    differing = " + ".join(f"bit_count(parity[{i}] ^ parity_b[{i}])" for i in range(PARITY_WORDS))
     found = (meetings.withColumnRenamed("class", "a").join(other, "element")
              .where("component <> component_b" + ("" if pivots else " and a < b"))
-             .where(f"100 * n_shingles >= {percent} * n_b and 100 * n_b >= {percent} * n_shingles"))
+             .where(f"100 * n_shingles >= {percent} * n_b and 100 * n_b >= {percent} * n_shingles")
+             .where(f"{100 + percent} * ({differing}) <= {100 - percent} * (n_shingles + n_b)"))
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -280,17 +293,17 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
     sketches = saved(keyed.mapInArrow(sketch, schema.format(dict(docs.dtypes)["doc_id"])),
                      "similar-sketches")
     filled = sketches.where("class is not null")
-    classes = saved(filled.groupBy("class").agg(*(F.first(c).alias(c) for c in ("family", "n_shingles", "counters")),
+    classes = saved(filled.groupBy("class").agg(*(F.first(c).alias(c) for c in ("family", "n_shingles", "counters", "parity")),
                                                 F.min("key").alias("key")), "similar-classes")
     meetings = saved(_meetings(filled, classes), "similar-meetings")
 
     copies = keyed.select("key", "text")
     first = meetings.groupBy("class", "n_shingles").agg(F.min("element").alias("element"))
-    links = saved(_verified(_pairs(_apart(first, None), PIVOTS, percent), classes, copies, shingle_words, percent),
+    links = saved(_verified(_pairs(_apart(first, None), classes, PIVOTS, percent), classes, copies, shingle_words, percent),
                   "similar-links")
     for pivots in (PIVOTS, None):
         apart = saved(_apart(meetings, _components(links)), "similar-apart")
-        more = saved(_verified(_pairs(apart, pivots, percent), classes, copies, shingle_words, percent), "similar-links")
+        more = saved(_verified(_pairs(apart, classes, pivots, percent), classes, copies, shingle_words, percent), "similar-links")
         links = links.unionByName(more)
 
     placed = classes.select("class").join(_components(links).withColumnRenamed("id", "class"), "class", "left")
