@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from tillstar.session import apply_runtime_conf
 
-PROJECT_TABLES = ("txn_feed", "customer_master", "product_master", "staging_backlog")
+PROJECT_TABLES = ("txn_feed", "customer_master", "product_master", "staging_backlog", "till_receipts")
 
 
 @pytest.fixture(scope="session")

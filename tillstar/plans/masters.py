@@ -57,6 +57,16 @@ def price_drift(staging: DataFrame, product_master: DataFrame) -> DataFrame:
                  F.max("price").alias("max_staged_price")))
 
 
+def supplier_price_drift(staging: DataFrame, product_master: DataFrame) -> DataFrame:
+    """Per supplier, how many staged lines carry another price than the product has now."""
+    current = product_snapshot(product_master).select("product_id", F.col("product_price").alias("current_price"))
+    drifted = ~F.col("product_price").cast(PRICE).eqNullSafe(F.col("current_price"))
+    staged = staging.select("product_id", "supplier_id", "product_price").join(current, "product_id")
+    return (staged.groupBy("supplier_id")
+            .agg(F.count(F.lit(1)).alias("staged_rows"), F.count_if(drifted).alias("drifted_rows"))
+            .withColumn("drift_share", F.col("drifted_rows") / F.col("staged_rows")))
+
+
 def price_history(product_master: DataFrame) -> DataFrame:
     """Products whose price took two or more values across extracts: first, last and change."""
     priced = product_master.filter(F.col("productID").isNotNull() & F.col("productPrice").isNotNull())
@@ -96,6 +106,10 @@ def run_staging_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_drift(tables.staging_backlog(spark, data_dir), tables.product_master(spark, data_dir))
 
 
+def run_supplier_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return supplier_price_drift(tables.staging_backlog(spark, data_dir), tables.product_master(spark, data_dir))
+
+
 def run_product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_history(tables.product_master(spark, data_dir))
 
@@ -159,6 +173,18 @@ FROM s JOIN cur c USING (product_id)
 GROUP BY 1, 2
 """
 
+SUPPLIER_PRICE_DRIFT_SQL = """
+WITH cur AS (
+  SELECT productID AS product_id, CAST(COALESCE(arg_max(productPrice, (extracted_at, COALESCE(productPrice, -1e9))), 0)
+                                       AS DECIMAL(12,2)) AS price
+  FROM (SELECT *, MAX(extracted_at) OVER (PARTITION BY productID) AS newest FROM product_master)
+  WHERE productID IS NOT NULL AND extracted_at = newest GROUP BY 1)
+SELECT s.supplier_id, COUNT(*) AS staged_rows,
+       COUNT(*) FILTER (WHERE CAST(s.product_price AS DECIMAL(12,2)) <> c.price) AS drifted_rows,
+       COUNT(*) FILTER (WHERE CAST(s.product_price AS DECIMAL(12,2)) <> c.price) / COUNT(*) AS drift_share
+FROM staging_backlog s JOIN cur c USING (product_id) GROUP BY 1
+"""
+
 DIMENSION_NAME_VARIANTS_SQL = """
 WITH v AS (
   SELECT 'store' AS entity, store_id AS id, store_name AS name FROM staging_backlog WHERE store_name IS NOT NULL
