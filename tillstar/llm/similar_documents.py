@@ -42,6 +42,8 @@ from tillstar.llm.storage import read_table, saved
 from tillstar.operators.graph import connected_components
 
 PIVOTS = 8
+#: Elements of a class that are remembered, so that a pair which shares several is met once, not at each of them.
+REMEMBERED = 32
 #: Shingles to a counter, at least; a set has a power of two of counters.
 PER_COUNTER = 8
 #: 64-bit words of parity bits: bit i tells whether a set has an odd number of shingles that hash to i.
@@ -205,10 +207,16 @@ def _pairs(meetings: DataFrame, classes: DataFrame, pivots: int | None, percent:
     Sizes must be alike, and no more parity bits may differ than shingles may:
     every bit that differs stands for a shingle that only one set has.  With
     ``pivots``, only pairs with one of the smallest classes of the element.
+    Without, a pair is left to the smallest element that both classes remember.
     """
     meetings = meetings.join(classes.select("class", "parity"), "class")
+    if not pivots:
+        smallest = F.slice(F.sort_array(F.collect_set("element")), 1, REMEMBERED)
+        meetings = (meetings.join(meetings.groupBy("class").agg(smallest.alias("smallest")), "class")
+                    .withColumn("earlier", F.filter("smallest", lambda e: e < F.col("element"))).drop("smallest"))
     other = meetings.select("element", F.col("class").alias("b"), F.col("component").alias("component_b"),
-                            F.col("n_shingles").alias("n_b"), F.col("parity").alias("parity_b"))
+                            F.col("n_shingles").alias("n_b"), F.col("parity").alias("parity_b"),
+                            *([] if pivots else [F.col("earlier").alias("earlier_b")]))
     if pivots:
         rank = F.row_number().over(Window.partitionBy("element").orderBy("b"))
         other = other.withColumn("rank", rank).where(F.col("rank") <= pivots).drop("rank")
@@ -216,7 +224,8 @@ def _pairs(meetings: DataFrame, classes: DataFrame, pivots: int | None, percent:
     found = (meetings.withColumnRenamed("class", "a").join(other, "element")
              .where("component <> component_b" + ("" if pivots else " and a < b"))
              .where(f"100 * n_shingles >= {percent} * n_b and 100 * n_b >= {percent} * n_shingles")
-             .where(f"{100 + percent} * ({differing}) <= {100 - percent} * (n_shingles + n_b)"))
+             .where(f"{100 + percent} * ({differing}) <= {100 - percent} * (n_shingles + n_b)"
+                    + ("" if pivots else " and not arrays_overlap(earlier, earlier_b)")))
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
