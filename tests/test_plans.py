@@ -1,7 +1,8 @@
 """Plan shape: pushdown and pruning reach the scan; no Python in report plans; no Cartesian products."""
 
 from tillstar.plans import warehouse_jobs as wj
-from tillstar.plans.feed import run_feed_csv_ingest
+from tillstar.operators.validate import check_lines, valid_lines
+from tillstar.sources.tables import feed_lines
 
 
 def plan_text(df):
@@ -9,7 +10,7 @@ def plan_text(df):
 
 
 def test_feed_filter_and_columns_reach_the_scan(spark, small_dir):
-    text = plan_text(run_feed_csv_ingest(spark, small_dir))
+    text = plan_text(valid_lines(check_lines(feed_lines(spark, small_dir))))
     assert "PushedFilters: [IsNotNull(line_no), GreaterThan(line_no,1)]" in text
     assert "extra" not in text.split("ReadSchema:")[1].split("\n")[0]
 

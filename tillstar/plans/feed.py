@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import calendar_columns, parse_order_date
 from tillstar.operators.enrich import enriched_rows, match_masters, unmatched_rows
 from tillstar.operators.snapshot import customer_snapshot, product_snapshot
-from tillstar.operators.validate import check_lines, rejected_lines, valid_lines
+from tillstar.operators.validate import check_lines, fail_on_reject, rejected_lines, valid_lines
 from tillstar.schemas import FEED_FIELDS
+from tillstar.session import fresh_dir
 from tillstar.sources import tables
+from tillstar.sources import warehouse as wh
+
+LINE_KEY = ["file_name", "line_no"]
 
 
 def enrich_feed(lines: DataFrame, customer_master: DataFrame, product_master: DataFrame,
@@ -29,6 +35,53 @@ def enrich_feed(lines: DataFrame, customer_master: DataFrame, product_master: Da
     return enriched_rows(matched, extra), unmatched_rows(matched), rejected_lines(checked)
 
 
+def ingest_feed(spark: SparkSession, lines: DataFrame, warehouse: str, load_id: str,
+                strict: bool = False) -> DataFrame:
+    """Store valid lines, typed, in ``sale_lines`` (returned) and the others in ``quarantine_rejects``.
+
+    With ``strict`` the first invalid line fails the load and nothing is stored.
+    """
+    checked = check_lines(lines)
+    valid = valid_lines(fail_on_reject(checked) if strict else checked)
+    stored = wh.insert_if_absent(spark, warehouse, "sale_lines", valid, LINE_KEY, load_id)
+    quarantine_rejects(spark, lines, warehouse, load_id)
+    return stored
+
+
+def quarantine_rejects(spark: SparkSession, lines: DataFrame, warehouse: str, load_id: str) -> DataFrame:
+    """Store the lines that fail validation, with the reason, and return them."""
+    return wh.insert_if_absent(spark, warehouse, "quarantine_rejects", rejected_lines(check_lines(lines)), LINE_KEY, load_id)
+
+
+def store_snapshot(spark: SparkSession, snapshot: DataFrame, warehouse: str, name: str) -> DataFrame:
+    """Write one snapshot of a master and read it back, so that a whole run sees the same rows."""
+    return spark.read.schema(snapshot.schema).parquet(wh.replace_table(snapshot, f"{warehouse}/snapshots", name))
+
+
+def stage_feed(spark: SparkSession, lines: DataFrame, customer_master: DataFrame, product_master: DataFrame,
+               warehouse: str, load_id: str) -> DataFrame:
+    """Append enriched sales to ``staging`` and return what this load stored there.
+
+    Lines that match no master go to ``quarantine_unmatched``, invalid ones to
+    ``quarantine_rejects``.  Lines that another load stored are not stored again.
+    """
+    customers = store_snapshot(spark, customer_snapshot(customer_master), warehouse, f"customers_{load_id}")
+    products = store_snapshot(spark, product_snapshot(product_master), warehouse, f"products_{load_id}")
+    # The validated, matched lines feed three outputs; keep them for the run.
+    checked = check_lines(lines).persist()
+    matched = match_masters(valid_lines(checked, keep_arrival=True), customers, products).persist()
+    outputs = {"quarantine_rejects": rejected_lines(checked),
+               "quarantine_unmatched": unmatched_rows(matched),
+               "staging": enriched_rows(matched, ("arrived_at",))}
+    # Three independent commits, submitted as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        stored = list(pool.map(lambda item: wh.insert_if_absent(spark, warehouse, item[0], item[1], LINE_KEY, load_id),
+                               outputs.items()))
+    matched.unpersist()
+    checked.unpersist()
+    return stored[-1]
+
+
 def file_audit(lines: DataFrame, customer_master: DataFrame, product_master: DataFrame) -> DataFrame:
     """Per landed file: line counts by outcome and the span of parsed order dates of valid lines."""
     checked = check_lines(lines)
@@ -103,20 +156,23 @@ def late_rows(lines: DataFrame, min_days: int = 3) -> DataFrame:
 # Jobs over a data folder holding txn_feed, customer_master and product_master.
 
 def run_feed_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed valid feed lines; invalid ones are left to the quarantine job."""
-    return valid_lines(check_lines(tables.feed_lines(spark, data_dir)))
+    """Store the feed's lines, valid and rejected, and read the valid ones back."""
+    return ingest_feed(spark, tables.feed_lines(spark, data_dir), fresh_dir(spark, "warehouse"), load_id="feed")
 
 
 def run_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rejected_lines(check_lines(tables.feed_lines(spark, data_dir)))
+    """Store the feed's invalid lines in quarantine and read them back."""
+    return quarantine_rejects(spark, tables.feed_lines(spark, data_dir), fresh_dir(spark, "warehouse"), load_id="feed")
 
 
 def run_customer_master_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customer_snapshot(tables.customer_master(spark, data_dir))
+    return store_snapshot(spark, customer_snapshot(tables.customer_master(spark, data_dir)),
+                          fresh_dir(spark, "warehouse"), "customers")
 
 
 def run_product_master_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return product_snapshot(tables.product_master(spark, data_dir))
+    return store_snapshot(spark, product_snapshot(tables.product_master(spark, data_dir)),
+                          fresh_dir(spark, "warehouse"), "products")
 
 
 def _feed_inputs(spark: SparkSession, data_dir: str):
@@ -125,7 +181,8 @@ def _feed_inputs(spark: SparkSession, data_dir: str):
 
 
 def run_enrich_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich_feed(*_feed_inputs(spark, data_dir))[0]
+    """Append the feed's enriched sales to staging and read them back."""
+    return stage_feed(spark, *_feed_inputs(spark, data_dir), fresh_dir(spark, "warehouse"), "feed").drop("arrived_at")
 
 
 def run_unmatched_sales(spark: SparkSession, data_dir: str) -> DataFrame:

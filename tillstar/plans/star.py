@@ -168,6 +168,22 @@ def load_star(spark: SparkSession, staging: DataFrame, warehouse: str, load_id:
     return spark.createDataFrame(summary, "table_name string, rows_loaded bigint, rows_skipped bigint")
 
 
+def load_table(spark: SparkSession, staging: DataFrame, warehouse: str, name: str, load_id: str,
+               order_by=STAGING_COLUMNS, fact_key=FACT_BY_LINE) -> DataFrame:
+    """Insert the keys of one star table that no other load stored, and return the new rows.
+
+    ``load_summary`` gets a row that tells how many staging rows there were and
+    how many of them the load stored or skipped.
+    """
+    rows = star_candidates(staging, order_by, fact_key)[name]
+    stored = wh.insert_if_absent(spark, warehouse, name, rows, _key(name, fact_key), load_id)
+    staged, loaded = staging.count(), stored.count()
+    summary = spark.createDataFrame([(f"{name}/{load_id}", name, staged, loaded, staged - loaded)],
+                                    "load string, table_name string, rows_staged bigint, rows_loaded bigint, rows_skipped bigint")
+    wh.insert_if_absent(spark, warehouse, "load_summary", summary, ["load"], f"{name}-{load_id}")
+    return stored
+
+
 def create_star(spark: SparkSession, warehouse: str) -> None:
     """Create the six star tables, empty and typed, unless they already hold rows.
 

@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.enrich import enriched_rows, match_masters, unmatched_rows
-from tillstar.operators.snapshot import customer_snapshot, product_snapshot
-from tillstar.operators.validate import check_lines, rejected_lines, valid_lines
 from tillstar.plans import reports as rp
-from tillstar.plans.feed import FEED_CHECK_SQL, enrich_feed
+from tillstar.plans.feed import FEED_CHECK_SQL, stage_feed
 from tillstar.plans.star import (FACT_BY_LINE, FACT_BY_ORDER, TABLE_ORDER, Star, build_star,
-                                 load_star, read_star)
+                                 load_star, load_table, read_star)
 from tillstar.plans.star_sql import STAR_FROM_STAGING_SQL
 from tillstar.schemas import NAME_LIMIT, STAR_TABLES
 from tillstar.session import fresh_dir
@@ -25,8 +21,8 @@ from tillstar.sources import warehouse as wh
 LANDING_ORDER = ("arrived_at", "file_name", "line_no")
 
 
-def _staging_star(spark: SparkSession, data_dir: str, fact_key=FACT_BY_LINE) -> Star:
-    return build_star(tables.staging_backlog(spark, data_dir), fact_key=fact_key)
+def _staging_star(spark: SparkSession, data_dir: str) -> Star:
+    return build_star(tables.staging_backlog(spark, data_dir))
 
 
 # --- star integrity -------------------------------------------------------
@@ -80,35 +76,41 @@ def run_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_star(spark, tables.staging_backlog(spark, data_dir), warehouse, load_id="backlog")
 
 
+def _loaded(spark: SparkSession, data_dir: str, name: str, fact_key=FACT_BY_LINE) -> DataFrame:
+    """Load one table of the star from staging and read back what was stored."""
+    return load_table(spark, tables.staging_backlog(spark, data_dir), fresh_dir(spark, "warehouse"), name, "backlog",
+                      fact_key=fact_key)
+
+
 def run_dim_product_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _staging_star(spark, data_dir).dim_product
+    return _loaded(spark, data_dir, "dim_product")
 
 
 def run_dim_customer_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _staging_star(spark, data_dir).dim_customer
+    return _loaded(spark, data_dir, "dim_customer")
 
 
 def run_dim_supplier_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _staging_star(spark, data_dir).dim_supplier
+    return _loaded(spark, data_dir, "dim_supplier")
 
 
 def run_dim_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _staging_star(spark, data_dir).dim_store
+    return _loaded(spark, data_dir, "dim_store")
 
 
 def run_dim_time_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _staging_star(spark, data_dir).dim_time
+    return _loaded(spark, data_dir, "dim_time")
 
 
 def run_fact_sales_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact at one row per order: later lines of an order are skipped."""
-    fact = _staging_star(spark, data_dir, FACT_BY_ORDER).fact
+    fact = _loaded(spark, data_dir, "fact_sales", FACT_BY_ORDER)
     return fact.select("order_id", "customer_id", "product_id", "store_id", "supplier_id",
                        "sales", "quantity")
 
 
 def run_fact_sales_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _staging_star(spark, data_dir).fact
+    return _loaded(spark, data_dir, "fact_sales")
 
 
 def run_star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,23 +171,21 @@ def export_reports(spark: SparkSession, warehouse: str) -> DataFrame:
     """Compute every report over the stored star and write each to its own table.
 
     Each table is replaced, so a rerun gives the same tables; the quarterly
-    report is a view over the star.  Returns each report's row count.
+    report is also a view over the star.  Returns each report's row count.
     """
     star = read_star(spark, warehouse)
     counts = []
     for name, df in rp.all_reports(star).items():
         if name == "store_quarterly_sales":
-            view = rp.create_store_quarterly_view(spark, warehouse)
-            counts.append((name, view.count()))
-            continue
+            df = rp.create_store_quarterly_view(spark, warehouse)
         path = wh.replace_table(df, f"{warehouse}/reports", name)
         counts.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "report_name string, row_count bigint")
 
 
-def run_report_suite_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the star from staging if not loaded, then write all ten reports."""
-    warehouse = fresh_dir(spark, "warehouse")
+def run_report_suite_export(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load the star from staging if ``warehouse`` (a new one by default) has none, then write all ten reports."""
+    warehouse = warehouse or fresh_dir(spark, "warehouse")
     if wh.read_stored(spark, warehouse, "fact_sales") is None:
         load_star(spark, tables.staging_backlog(spark, data_dir), warehouse, load_id="backlog", summarize=False)
     return export_reports(spark, warehouse)
@@ -201,26 +201,8 @@ def feed_to_star(spark: SparkSession, lines: DataFrame, customer_master: DataFra
     rejected and unmatched lines go to quarantine tables; staging and the star
     are insert-if-absent, so a rerun over the same files adds nothing.
     """
-    snaps = f"{warehouse.rstrip('/')}/snapshots"
-    wh.replace_table(customer_snapshot(customer_master), snaps, f"customers_{load_id}")
-    wh.replace_table(product_snapshot(product_master), snaps, f"products_{load_id}")
-    customers = spark.read.parquet(wh.table_path(snaps, f"customers_{load_id}"))
-    products = spark.read.parquet(wh.table_path(snaps, f"products_{load_id}"))
-    # The validated, matched lines feed three outputs; keep them for the run.
-    checked = check_lines(lines).persist()
-    matched = match_masters(valid_lines(checked, keep_arrival=True), customers, products).persist()
-    outputs = {"quarantine_rejects": rejected_lines(checked),
-               "quarantine_unmatched": unmatched_rows(matched),
-               "staging": enriched_rows(matched, ("arrived_at",))}
-    # Three independent commits, submitted as concurrent Spark jobs.
-    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-        list(pool.map(lambda item: wh.insert_if_absent(spark, warehouse, item[0], item[1],
-                                                       ["file_name", "line_no"], load_id),
-                      outputs.items()))
-    matched.unpersist()
-    checked.unpersist()
-    stored = wh.read_stored(spark, warehouse, "staging").filter(F.col(wh.LOAD_COLUMN).cast("string") == load_id)
-    load_star(spark, stored.drop(wh.LOAD_COLUMN), warehouse, load_id=load_id, order_by=LANDING_ORDER,
+    stored = stage_feed(spark, lines, customer_master, product_master, warehouse, load_id)
+    load_star(spark, stored, warehouse, load_id=load_id, order_by=LANDING_ORDER,
               summarize=False)
     return read_star(spark, warehouse)
 
@@ -237,12 +219,8 @@ def run_star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the backlog (load 1), then the newly enriched feed (load 2), into one star."""
     warehouse = fresh_dir(spark, "warehouse")
     load_star(spark, tables.staging_backlog(spark, data_dir), warehouse, load_id="backlog", summarize=False)
-    staged = enrich_feed(tables.feed_lines(spark, data_dir), tables.customer_master(spark, data_dir),
-                         tables.product_master(spark, data_dir), keep_arrival=True)[0]
-    # Stored once, as each of the six tables is loaded from it.
-    staged = spark.read.parquet(wh.replace_table(staged, warehouse, "staging"))
-    load_star(spark, staged, warehouse, load_id="feed", order_by=LANDING_ORDER, summarize=False)
-    fact = read_star(spark, warehouse).fact
+    fact = feed_to_star(spark, tables.feed_lines(spark, data_dir), tables.customer_master(spark, data_dir),
+                        tables.product_master(spark, data_dir), warehouse, load_id="feed").fact
     return fact.select("order_id", "product_id", "customer_id", "store_id", "supplier_id", "sales",
                        "quantity", F.when(F.col(wh.LOAD_COLUMN) == "backlog", 1).otherwise(2).alias("load_no"))
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 LOAD_COLUMN = "load_id"
 
@@ -33,10 +34,11 @@ def read_stored(spark: SparkSession, warehouse: str, name: str) -> DataFrame | N
 
 
 def insert_if_absent(spark: SparkSession, warehouse: str, name: str, incoming: DataFrame,
-                     key: list[str] | tuple[str, ...], load_id: str) -> None:
+                     key: list[str] | tuple[str, ...], load_id: str) -> DataFrame:
     """Store rows of ``incoming`` whose key no other load stored, as load ``load_id``.
 
     ``incoming`` must already hold one row per key (the winner of its load).
+    Returns the rows that this load has stored, read back from the table.
     """
     key = list(key)
     stored = read_stored(spark, warehouse, name)
@@ -49,6 +51,10 @@ def insert_if_absent(spark: SparkSession, warehouse: str, name: str, incoming: D
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(LOAD_COLUMN)
      .parquet(table_path(warehouse, name)))
+    # With its schema stated, a table without any rows can be read too.
+    schema = StructType([*incoming.schema.fields, StructField(LOAD_COLUMN, StringType())])
+    table = spark.read.schema(schema).parquet(table_path(warehouse, name))
+    return table.filter(F.col(LOAD_COLUMN) == F.lit(load_id)).drop(LOAD_COLUMN)
 
 
 def rows_in_load(spark: SparkSession, warehouse: str, name: str, load_id: str) -> int:
