@@ -53,13 +53,17 @@ def chat_examples(turns: DataFrame) -> DataFrame:
             .select("conv_id", "example", F.array_join("parts.context", "").alias("context"), "reply"))
 
 
-def expanded(examples: DataFrame) -> DataFrame:
-    """Whole examples: ``conv_id, example, prompt, reply`` with all preceding turns in ``prompt``."""
+def expanded(examples: DataFrame, unanswered: bool = False) -> DataFrame:
+    """Whole examples: ``conv_id, example, prompt, reply`` with all preceding turns in ``prompt``.
+
+    Turns after the last assistant turn belong to no example.  With
+    ``unanswered`` they come as one more prompt, whose ``reply`` is null.
+    """
     order = Window.partitionBy("conv_id").orderBy("example")
     so_far = F.collect_list(F.concat("context", F.coalesce("reply", F.lit("")))).over(
         order.rowsBetween(Window.unboundedPreceding, -1))
-    return (examples.select("*", F.concat(F.array_join(so_far, ""), "context").alias("prompt"))
-            .where("reply is not null").select("conv_id", "example", "prompt", "reply"))
+    whole = examples.select("*", F.concat(F.array_join(so_far, ""), "context").alias("prompt"))
+    return (whole if unanswered else whole.where("reply is not null")).select("conv_id", "example", "prompt", "reply")
 
 
 def parsed(formatted: str) -> list[tuple[str, str]]:
@@ -71,32 +75,36 @@ def parsed(formatted: str) -> list[tuple[str, str]]:
     return turns
 
 
-def _read_back(rows: list[dict]) -> tuple:
-    rows = sorted(rows, key=lambda r: r["example"])
-    formatted = "".join(r["context"] + (r["reply"] or "") for r in rows)
-    if rows[-1]["reply"] is not None:
-        formatted += END
-    turns = parsed(formatted)
+def _read_back(last: str, replies: list[dict]) -> tuple:
+    turns = parsed(last)
     said = hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in turns).encode()).hexdigest()
-    trained = "".join(r["reply"].replace("||", "|") for r in rows if r["reply"] is not None)
-    return len(turns), said, len(trained), hashlib.sha256(trained.encode()).hexdigest(), len(formatted)
+    trained = "".join(r["reply"].replace("||", "|") for r in sorted(replies, key=lambda r: r["example"]))
+    return len(turns), said, len(trained), hashlib.sha256(trained.encode()).hexdigest()
 
 
 def conversation_digests(examples: DataFrame) -> DataFrame:
-    """Read examples back: per conversation its turns, what is trained on, and their digests.
+    """Write examples out whole and read them back: per conversation its turns, what is trained on, and their digests.
 
     ``n_turns``, ``turns_sha256`` (role, line break, text, line break for each
     turn), ``loss_chars``, ``loss_sha256`` (all text trained on, in order) and
-    ``formatted_chars``.
+    ``formatted_chars``, the length of all whole examples and of the unanswered
+    prompt, if there is one.  The last of these holds every turn, so turns are
+    read from it alone and only lengths and replies are kept of the others.
     """
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows = [_read_back(parts) for parts in batch.column(1).to_pylist()]
-            kinds = (pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64())
-            yield pa.record_batch([batch.column(0), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))], names=names)
-
-    return (examples.groupBy("conv_id").agg(F.collect_list(F.struct("example", "context", "reply")).alias("parts"))
+            rows = [_read_back(*parts) for parts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+            kinds = (pa.int64(), pa.string(), pa.int64(), pa.string())
+            yield pa.record_batch([batch.column(0), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds)), batch.column(3)],
+                                  names=names)
+
+    whole = expanded(examples, unanswered=True).select(
+        "conv_id", "example", "reply", F.concat("prompt", F.coalesce(F.concat("reply", F.lit(END)), F.lit(""))).alias("text"))
+    return (whole.groupBy("conv_id")
+            .agg(F.max_by("text", "example").alias("last"),
+                 F.collect_list(F.when(F.col("reply").isNotNull(), F.struct("example", "reply"))).alias("replies"),
+                 F.sum(F.length("text").cast("long")).alias("formatted_chars"))
             .mapInArrow(digest, f"conv_id {dict(examples.dtypes)['conv_id']}, n_turns long, turns_sha256 string, "
                                 "loss_chars long, loss_sha256 string, formatted_chars long"))
