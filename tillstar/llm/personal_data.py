@@ -2,7 +2,7 @@
 
 One Aho-Corasick pass finds the characters and cues that personal data cannot
 do without: at-signs, plus signs, digits, URL schemes and words such as
-``password``.  From each, a local parser expands to the boundaries of the
+``password``, in upper or lower case.  From each, a local parser expands to the boundaries of the
 address, number or account and checks it.  Text without anchors costs one scan.
 """
 
@@ -27,14 +27,14 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 MORE_KINDS = ("url", "account", "number")
 
 SCHEMES = ("http://", "https://", "ftp://", "ssh://")
-CUES = ("password", "passwd", "token", "api_key", "secret", "iban", "account", "AKIA")
+CUES = ("password", "passwd", "token", "api_key", "secret", "iban", "account", "akia")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_LOGIN_URL = re.compile(r"[a-z]+://[^\s/@:]+:[^\s/@]+@[^\s/]+")
+_LOGIN_URL = re.compile(r"[A-Za-z]+://[^\s/@:]+:[^\s/@]+@[^\s/]+")
 _ASSIGNED = re.compile(r"""\s?[=:]\s?["']?([A-Za-z0-9_+/.-]{8,})""")
 _KEY_ID = re.compile(r"AKIA[A-Z0-9]{12,}")
 _IBAN = re.compile(r"[ :]{0,2}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)")
@@ -65,7 +65,8 @@ def find_spans(text: str) -> dict[str, list[tuple[int, int]]]:
     """
     spans: dict[str, list[tuple[int, int]]] = {kind: [] for kind in (*BASE_KINDS, *MORE_KINDS)}
     free = dict.fromkeys(BASE_KINDS, 0)  # where the next match of each kind may start
-    for last, (anchor, length, pattern) in _anchors().iter(text):
+    folded = text.encode().lower().decode()  # lowers A to Z only, so positions stay those of the text
+    for last, (anchor, length, pattern) in _anchors().iter(folded):
         at = last - length + 1
         if anchor == "@":
             start = at
@@ -96,7 +97,7 @@ def find_spans(text: str) -> dict[str, list[tuple[int, int]]]:
         elif anchor == "scheme":
             if m := _LOGIN_URL.match(text, at):
                 spans["url"].append(m.span())
-        elif pattern == "AKIA":
+        elif pattern == "akia":
             if m := _KEY_ID.match(text, at):
                 spans["account"].append(m.span())
         elif m := (_IBAN if pattern == "iban" else _ASSIGNED).match(text, last + 1):
