@@ -20,6 +20,9 @@ from tillstar.llm.storage import read_table
 
 #: Words that each mask looks at, counted from its first.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 4, 6), (0, 2, 3, 6, 7), (0, 1, 4, 6, 9))
+#: Items of fewer words than this have masks of their own, as a replaced word would hide them from those above.
+SHORT_WORDS = 12
+SHORT_MASKS = ((0, 1, 2), (0, 1, 3))
 #: A leak agrees in this share of this many neighbouring words, or of the whole item if it is shorter.
 WINDOW_WORDS = 20
 SAME_SHARE = 0.8
@@ -36,16 +39,17 @@ def _hashed(texts: pa.Array) -> list[np.ndarray]:
     return out
 
 
-def _seeds(items: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each mask the sorted hashes of the items, with item number and word."""
+def _seeds(items: list[np.ndarray]) -> list[tuple[tuple[int, ...], np.ndarray, np.ndarray, np.ndarray]]:
+    """Each mask that fits an item, with the sorted hashes of its items, item number and word."""
     seeds = []
-    for mask in MASKS:
-        each = [grams(item, mask) for item in items]
+    for mask in (*MASKS, *SHORT_MASKS):
+        each = [grams(item if (len(item) < SHORT_WORDS) == (mask in SHORT_MASKS) else item[:0], mask) for item in items]
         hashes = np.concatenate([*each, np.zeros(0, np.uint64)])
         item = np.repeat(np.arange(len(each)), [len(e) for e in each])
         word = np.concatenate([*(np.arange(len(e)) for e in each), np.zeros(0, np.int64)]).astype(np.int64)
         order = np.argsort(hashes, kind="stable")
-        seeds.append((hashes[order], item[order], word[order]))
+        if len(hashes):
+            seeds.append((mask, hashes[order], item[order], word[order]))
     return seeds
 
 
@@ -72,11 +76,10 @@ def _searcher(item_ids: list, items: list[np.ndarray]):
             found = []
             for row, doc in enumerate(_hashed(batch.column(1))):
                 places = set()
-                for mask, (hashes, item, word) in zip(MASKS, seeds):
+                for mask, hashes, item, word in seeds:
                     here = grams(doc, mask)
                     left = np.searchsorted(hashes, here)
-                    hit = np.flatnonzero((left < len(hashes)) & (hashes[np.minimum(left, len(hashes) - 1)] == here)
-                                         ) if len(hashes) else ()
+                    hit = np.flatnonzero((left < len(hashes)) & (hashes[np.minimum(left, len(hashes) - 1)] == here))
                     for at in hit:
                         for k in range(left[at], np.searchsorted(hashes, here[at], side="right")):
                             places.add((int(item[k]), int(at - word[k])))
@@ -110,8 +113,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``doc_id``, ``item_id``, and the best agreeing stretch of the document as
     ``first_word``, ``end_word`` (exclusive) and ``same_words``.  Words are
-    runs of letters and digits with A-Z in lower case.  An item shorter than
-    the shortest mask (five words) or null cannot be found; a null text
+    runs of letters and digits with A-Z in lower case.  An item of one or
+    two words is no passage and is not looked for, nor is a null; a null text
     holds nothing; repeated rows each give their own rows; other columns are
     ignored.
     """
