@@ -92,3 +92,10 @@ def test_one_of_each_group(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(((r.doc_id, r.text) for r in one_of_each_group(docs).collect()), key=str) == sorted(
         [(2, text + " end"), (9, "other"), (None, text), (None, None), (7, "")], key=str)
+
+
+def test_one_of_each_group_with_reused_ids(spark):
+    text, unlike = " ".join(f"w{i}" for i in range(60)), " ".join(f"v{i}" for i in range(60))
+    rows = [(1, text), (5, text + " end"), (5, unlike), (5, unlike), (5, "short one"), (6, unlike + " end")]
+    kept = one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, text), (5, "short one"), (5, unlike)]

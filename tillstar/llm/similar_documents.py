@@ -285,17 +285,8 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(ends, edges)
 
 
-def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
-
-    Documents link when the Jaccard similarity of their sets of
-    ``shingle_words``-word shingles (A-Z in lower case, words split at ASCII
-    white space) is ``percent`` hundredths or more.  ``component_id`` is the
-    smallest ``doc_id`` that links reach, itself included.  A document without
-    words or with a null text has no shingles and is its own component.  A
-    null ``doc_id`` takes part like any other and is never the smallest unless
-    it is alone.  Other columns are ignored.
-    """
+def _located(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``doc_id``, ``key`` (a hash of id and text), ``n_shingles`` and ``component`` of every row; null without shingles."""
     common = _frequencies(docs, shingle_words)
     sketch, schema = _sketcher(shingle_words, percent / 100, common)
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
@@ -317,7 +308,21 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
 
     placed = classes.select("class").join(_components(links).withColumnRenamed("id", "class"), "class", "left")
     placed = placed.select("class", F.coalesce("component", "class").alias("component"))
-    located = sketches.join(placed, "class", "left")
+    return sketches.join(placed, "class", "left").select("doc_id", "key", "n_shingles", "component")
+
+
+def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
+
+    Documents link when the Jaccard similarity of their sets of
+    ``shingle_words``-word shingles (A-Z in lower case, words split at ASCII
+    white space) is ``percent`` hundredths or more.  ``component_id`` is the
+    smallest ``doc_id`` that links reach, itself included.  A document without
+    words or with a null text has no shingles and is its own component.  A
+    null ``doc_id`` takes part like any other and is never the smallest unless
+    it is alone.  Other columns are ignored.
+    """
+    located = _located(docs, shingle_words, percent)
     smallest = (located.where("component is not null").groupBy("component")
                 .agg(F.min("doc_id").alias("component_id")))
     return (located.join(smallest, "component", "left")
@@ -327,15 +332,22 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
 def one_of_each_group(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without near copies: of each group the one with the smallest ``doc_id`` stays.
 
-    Of repeated rows one stays.  Documents without words and rows with a null
-    ``doc_id``, which nothing could name, all stay.
+    Of repeated rows one stays.  Rows that share a ``doc_id`` but not their
+    text are different documents.  Documents without words and rows with a
+    null ``doc_id``, which nothing could name, all stay.
     """
-    groups = similar_groups(docs, shingle_words, percent).where("n_shingles > 0 and component_id is not null")
-    extra = saved(groups.where("doc_id <> component_id").select("doc_id").distinct(), "similar-extra")
-    again = saved(groups.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"), "similar-again")
-    copies = docs.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    kept = docs.join(extra.unionByName(again), "doc_id", "left_anti")
-    return kept.select(docs.columns).unionByName(copies.join(extra, "doc_id", "left_anti").select(docs.columns))
+    located = saved(_located(docs, shingle_words, percent).where("component is not null and doc_id is not null"), "similar-located")
+    stays = located.groupBy("component").agg(F.min(F.struct("doc_id", "key")).alias("stays"))
+    extra = saved(located.join(stays, "component").where("key <> stays.key").select("key").distinct(), "similar-extra")
+    again = saved(located.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "similar-again")
+
+    def in_table(keys: DataFrame) -> Column:
+        return F.xxhash64(docs["doc_id"], docs["text"]) == keys["key"]
+
+    gone = extra.unionByName(again)
+    once = again.join(extra, "key", "left_anti")
+    return (docs.join(gone, in_table(gone), "left_anti")
+            .unionByName(docs.join(once, in_table(once), "left_semi").dropDuplicates(["doc_id", "text"])))
 
 
 def run_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
