@@ -5,6 +5,8 @@ import io
 import random
 import zipfile
 
+from pyspark.sql import functions as F
+
 from tillstar.llm.length_packing import best_bounds, packed
 from tillstar.llm.quality_classifier import quality_scores
 from tillstar.llm.similar_documents import one_of_each_group
@@ -41,6 +43,17 @@ def test_packing_covers_every_token_within_budget(spark):
     assert packed(docs.limit(0)).count() == 0
 
 
+def test_packed_sequences_hold_the_texts(spark):
+    texts = ["\n one  two\tthree ", " " + "\n".join(f"é{i} " for i in range(5000)), "w " * 2048]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sorted(packed(docs).collect(), key=lambda r: (r.doc_id, r.first_token))
+    assert all(len(r.text.split()) == r.n_tokens for r in rows)
+    assert ["".join(r.text for r in rows if r.doc_id == i) for i in range(3)] == texts
+    given = packed(docs, tokens=F.lit(5), max_tokens=2).collect()
+    assert sorted((r.doc_id, r.first_token, r.n_tokens) for r in given) == [(i, 2 * k, n) for i in range(3) for k, n in enumerate((2, 2, 1))]
+    assert all(r.text == texts[r.doc_id] for r in given)
+
+
 def test_quality_scores_on_held_out_texts(spark):
     rng = random.Random(5)
     word = lambda: "".join(rng.choice("aeioustrnl") for _ in range(rng.randint(2, 9)))

@@ -20,6 +20,7 @@ BUCKETS = 16
 BATCH_TOKENS = 65536
 #: Sequences are dealt into shards of about this many before they are numbered.
 SHARD_ROWS = 20000
+BLANKS = " \t\n\x0b\x0c\r"
 
 
 def best_bounds(counts: dict[int, int], buckets: int) -> list[int]:
@@ -51,27 +52,38 @@ def best_bounds(counts: dict[int, int], buckets: int) -> list[int]:
 
 def word_count(text: Column) -> Column:
     """Words at ASCII white space, as a stand-in for tokens; pass another expression to use a tokenizer's counts."""
-    blanks = " \t\n\x0b\x0c\r"
-    return F.size(F.filter(F.split(F.translate(text, blanks, " " * len(blanks)), " "), lambda w: w != ""))
+    return F.size(F.filter(F.split(F.translate(text, BLANKS, " " * len(BLANKS)), " "), lambda w: w != ""))
+
+
+def word_pieces(text: Column, size: int) -> Column:
+    """``text`` cut before every ``size``-th word; the pieces joined are the text again."""
+    # Possessive, so that long pieces neither backtrack nor recurse.
+    return F.regexp_extract_all(text, F.lit(f"[{BLANKS}]*+(?:[^{BLANKS}]++[{BLANKS}]*+){{1,{size}}}+"), F.lit(0))
 
 
 def packed(docs: DataFrame, tokens: Column | None = None, max_tokens: int = MAX_TOKENS, buckets: int = BUCKETS,
            batch_tokens: int = BATCH_TOKENS) -> DataFrame:
-    """One row per sequence: where it comes from and which batch it is in.
+    """One row per sequence: its text, where it comes from and which batch it is in.
 
-    ``doc_id``, ``first_token`` and ``n_tokens`` of the sequence,
+    ``doc_id``, ``first_token``, ``n_tokens`` and ``text`` of the sequence,
     ``padded_to`` (the bound of its bucket), and ``shard`` and ``batch``, which
     with ``padded_to`` name the batch.  No batch holds more than
     ``batch_tokens`` tokens with padding, unless one sequence alone does.
     Every token of every text is in exactly one sequence.  Texts that are null
-    or without tokens give no sequence; repeated rows are packed each.
+    or without tokens give no sequence; repeated rows are packed each.  With
+    ``tokens``, only the tokenizer knows where to cut, so every sequence of a
+    long text comes with the whole text.
     """
-    counted = docs.select("doc_id", F.coalesce(tokens if tokens is not None else word_count(F.col("text")),
-                                               F.lit(0)).cast("long").alias("total"))
+    counted = docs.select("doc_id", "text", F.coalesce(tokens if tokens is not None else word_count(F.col("text")),
+                                                       F.lit(0)).cast("long").alias("total"))
+    pieces = (word_pieces(F.col("text"), max_tokens) if tokens is None
+              else F.array_repeat("text", F.ceil(F.col("total") / max_tokens).cast("int")))
+    first_token = F.col("piece").cast("long") * max_tokens
     sequences = saved(counted.where("total > 0")
-                      .select("doc_id", "total", F.explode(F.expr(f"sequence(0L, total - 1, {max_tokens}L)")).alias("first_token"))
-                      .select("doc_id", "first_token",
-                              F.least(F.lit(max_tokens), F.col("total") - F.col("first_token")).cast("long").alias("n_tokens")),
+                      .select("doc_id", "total", F.posexplode(F.when(F.col("total") <= max_tokens, F.array("text")).otherwise(pieces))
+                              .alias("piece", "text"))
+                      .select("doc_id", first_token.alias("first_token"),
+                              F.least(F.lit(max_tokens), F.col("total") - first_token).cast("long").alias("n_tokens"), "text"),
                       "packing-sequences")
     counts = {r.n_tokens: r.n for r in sequences.groupBy("n_tokens").agg(F.count("*").alias("n")).collect()}
     bounds = best_bounds(counts, buckets)
