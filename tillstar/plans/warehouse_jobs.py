@@ -247,17 +247,20 @@ FROM (SELECT *, row_number() OVER (PARTITION BY order_id, product_id
       FROM enriched) WHERE rn = 1
 """
 
-STAR_INCREMENTAL_LOAD_SQL = FEED_CHECK_SQL + STAR_FROM_STAGING_SQL.replace("WITH stg AS", ", stg AS", 1) + """
+# The fact after the backlog and then the feed were loaded, as ``incremental_fact``.
+INCREMENTAL_TABLES_SQL = FEED_CHECK_SQL + STAR_FROM_STAGING_SQL.replace("WITH stg AS", ", stg AS", 1) + """
 , feed_fact AS (
   SELECT order_id, product_id, customer_id, store_id, supplier_id, total_sale AS sales, quantity
   FROM (SELECT *, row_number() OVER (PARTITION BY order_id, product_id
                                      ORDER BY arrived_at, file_name, line_no) AS rn
         FROM enriched) WHERE rn = 1)
-SELECT *, 1 AS load_no FROM fact_sales
-UNION ALL
-SELECT f.*, 2 AS load_no FROM feed_fact f
-WHERE NOT EXISTS (SELECT 1 FROM fact_sales s WHERE s.order_id = f.order_id AND s.product_id = f.product_id)
+, incremental_fact AS (
+  SELECT *, 1 AS load_no FROM fact_sales
+  UNION ALL
+  SELECT f.*, 2 AS load_no FROM feed_fact f
+  WHERE NOT EXISTS (SELECT 1 FROM fact_sales s WHERE s.order_id = f.order_id AND s.product_id = f.product_id))
 """
+STAR_INCREMENTAL_LOAD_SQL = INCREMENTAL_TABLES_SQL + "SELECT * FROM incremental_fact"
 
 STAR_LOAD_SQL = STAR_FROM_STAGING_SQL + """
 , loaded AS (

@@ -24,13 +24,18 @@ def table_path(warehouse: str, name: str) -> str:
 
 def read_stored(spark: SparkSession, warehouse: str, name: str) -> DataFrame | None:
     """The stored table, or None when nothing was ever written to it."""
+    path = table_path(warehouse, name)
     try:
-        df = spark.read.parquet(table_path(warehouse, name))
-        return df if df.columns else None
+        schema = spark.read.parquet(path).schema
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
+    if not schema.fields:
+        return None
+    # Load ids are text.  Left to itself, Spark reads folders named 007 and 7 as one number.
+    fields = [StructField(f.name, StringType()) if f.name == LOAD_COLUMN else f for f in schema.fields]
+    return spark.read.schema(StructType(fields)).parquet(path)
 
 
 def insert_if_absent(spark: SparkSession, warehouse: str, name: str, incoming: DataFrame,
@@ -44,7 +49,7 @@ def insert_if_absent(spark: SparkSession, warehouse: str, name: str, incoming: D
     stored = read_stored(spark, warehouse, name)
     new_rows = incoming
     if stored is not None:
-        others = stored.filter(F.col(LOAD_COLUMN).cast("string") != F.lit(load_id)).select(*key)
+        others = stored.filter(F.col(LOAD_COLUMN) != F.lit(load_id)).select(*key)
         new_rows = incoming.join(others, key, "left_anti")
     (new_rows.withColumn(LOAD_COLUMN, F.lit(load_id))
      .write.mode("overwrite")
@@ -61,7 +66,7 @@ def rows_in_load(spark: SparkSession, warehouse: str, name: str, load_id: str) -
     stored = read_stored(spark, warehouse, name)
     if stored is None:
         return 0
-    return stored.filter(F.col(LOAD_COLUMN).cast("string") == F.lit(load_id)).count()
+    return stored.filter(F.col(LOAD_COLUMN) == F.lit(load_id)).count()
 
 
 def replace_table(df: DataFrame, warehouse: str, name: str) -> str:
@@ -71,9 +76,12 @@ def replace_table(df: DataFrame, warehouse: str, name: str) -> str:
     return path
 
 
-def write_batch(df: DataFrame, warehouse: str, name: str, batch_id: int) -> None:
-    """Write one stream increment as partition ``batch_id``; a replay rewrites the same rows."""
-    (df.withColumn(LOAD_COLUMN, F.lit(batch_id))
+def write_batch(df: DataFrame, warehouse: str, name: str, load_id: str | int) -> None:
+    """Write one stream increment as partition ``load_id``; a replay rewrites the same rows.
+
+    Tables that several streams write to need ids that tell the streams apart.
+    """
+    (df.withColumn(LOAD_COLUMN, F.lit(load_id))
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(LOAD_COLUMN)
