@@ -113,12 +113,11 @@ WITH seen AS (
     productName DESC NULLS LAST, supplierID DESC NULLS LAST, supplierName DESC NULLS LAST,
     storeID DESC NULLS LAST, storeName DESC NULLS LAST) = 1),
 kept AS (
-  SELECT * FROM seen
+  SELECT * FROM seen WINDOW t AS (PARTITION BY product_id ORDER BY extracted_at)
   QUALIFY lag(product_id) OVER t IS NULL
        OR (product_name, product_price, supplier_id, supplier_name, store_id, store_name) IS DISTINCT FROM
           (lag(product_name) OVER t, lag(product_price) OVER t, lag(supplier_id) OVER t, lag(supplier_name) OVER t,
-           lag(store_id) OVER t, lag(store_name) OVER t)
-  WINDOW t AS (PARTITION BY product_id ORDER BY extracted_at))
+           lag(store_id) OVER t, lag(store_name) OVER t))
 SELECT product_id, CAST(row_number() OVER t AS INT) AS version_no, product_name, CAST(product_price AS DECIMAL(12,2)) AS product_price,
        supplier_id, supplier_name, store_id, store_name, extracted_at AS valid_from,
        lead(extracted_at) OVER t AS valid_to, lead(extracted_at) OVER t IS NULL AS is_current
