@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 20
+#: For steps that keep several numbers for each byte, or run beside others in one task.
+SMALL_CHUNK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -75,21 +76,25 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.R
             yield batch.slice(start, rows)
 
 
-@lru_cache(maxsize=1)
-def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
-    def run(base: int) -> np.ndarray:
-        out = np.full(length, base, dtype=np.uint64)
-        out[0] = 1
-        return np.multiply.accumulate(out)
-    return run(_BASE), run(_INVERSE)
+#: Powers of the base and of its inverse, as many as the longest chunk so far needed.
+_POWERS: list[np.ndarray] = []
+
+
+def _powers(length: int) -> list[np.ndarray]:
+    if not _POWERS or len(_POWERS[0]) < length:
+        _POWERS.clear()
+        for base in (_BASE, _INVERSE):
+            out = np.full(1 << (length - 1).bit_length(), base, dtype=np.uint64)
+            out[0] = 1
+            _POWERS.append(np.multiply.accumulate(out))
+    return _POWERS
 
 
 class RangeHash:
     """Hashes of byte ranges of one chunk; equal bytes give equal hashes anywhere."""
 
     def __init__(self, data: np.ndarray, values: np.ndarray = EXACT):
-        size = 1 << max(21, int(len(data) + 1).bit_length())
-        power, self._inverse = _powers(size)
+        power, self._inverse = _powers(len(data) + 1)
         self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(values[data] * power[:len(data)], out=self._sums[1:])
 

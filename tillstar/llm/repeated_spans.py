@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm.bytekit import RangeHash, chunks, mix, slices
+from tillstar.llm.bytekit import SMALL_CHUNK_BYTES, RangeHash, chunks, mix, slices
 from tillstar.llm.keyfilter import KeyFilter
 from tillstar.llm.storage import read_table, saved
 
@@ -88,7 +88,7 @@ def _runs_of(min_bytes: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             keys = np.asarray(batch.column(0))
-            for chunk in chunks(batch.column(1)):
+            for chunk in chunks(batch.column(1), SMALL_CHUNK_BYTES):
                 hashes = RangeHash(chunk.data)
                 doc, first, stop, sample, core = _runs(chunk.data, chunk.offsets, hashes, min_bytes)
                 if not len(doc):
@@ -111,7 +111,7 @@ def _blocks_of(min_bytes: int):
         for batch in slices(batches):
             keys = np.asarray(batch.column(0))
             asked = batch.column(2)
-            for chunk in chunks(batch.column(1)):
+            for chunk in chunks(batch.column(1), SMALL_CHUNK_BYTES):
                 hashes = RangeHash(chunk.data)
                 doc, first, stop, sample, _ = _runs(chunk.data, chunk.offsets, hashes, min_bytes)
                 wanted_by = [{r["first"]: r["wanted"] for r in asked[chunk.first + i].as_py()}

@@ -36,7 +36,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.llm.bytekit import FOLDED, Chunk, RangeHash, chunks, grams, mix, slices, words
+from tillstar.llm.bytekit import FOLDED, SMALL_CHUNK_BYTES, Chunk, RangeHash, chunks, grams, mix, slices, words
 from tillstar.llm.keyfilter import KeyFilter
 from tillstar.llm.storage import read_table, saved
 from tillstar.operators.graph import connected_components
@@ -111,7 +111,7 @@ def _frequencies(docs: DataFrame, size: int) -> Frequencies:
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2500):
             shingles, spoken = [], []
-            for chunk in chunks(batch.column(0)):
+            for chunk in chunks(batch.column(0), SMALL_CHUNK_BYTES):
                 each, bounds = _hashed_words(chunk)
                 spoken.append(each)
                 shingles += [s for s, _ in _sets(each, bounds, size)]
@@ -151,7 +151,7 @@ def _sketcher(size: int, threshold: float, common: Frequencies):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2500):
             rows = []
-            for chunk in chunks(batch.column(2)):
+            for chunk in chunks(batch.column(2), SMALL_CHUNK_BYTES):
                 each, bounds = _hashed_words(chunk)
                 rarity = np.concatenate(([0], np.cumsum(common.rarity(each))))
                 for s, first in _sets(each, bounds, size):
@@ -253,7 +253,8 @@ def _linked(size: int, percent: int):
     """Keep pairs of texts whose shingle sets reach the similarity."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 200):
-            sides = [[s for chunk in chunks(batch.column(i)) for s in shingle_sets(chunk, size)] for i in (2, 3)]
+            sides = [[s for chunk in chunks(batch.column(i), SMALL_CHUNK_BYTES) for s in shingle_sets(chunk, size)]
+                     for i in (2, 3)]
             ok = []
             for a, b in zip(*sides):
                 both = len(np.intersect1d(a, b, assume_unique=True))
