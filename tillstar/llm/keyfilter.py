@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 SLOTS = 1 << 23
 _BUCKET = 32768
 
+Batches = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 class KeyFilter:
     """A bitmap of hashed keys, small by construction.
@@ -33,8 +35,12 @@ class KeyFilter:
             bits[start:start + _BUCKET] = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little")
         self._bits = np.packbits(bits[:SLOTS])
 
-    def keep(self, df: DataFrame, column: str, present: bool = True) -> DataFrame:
-        """Rows of ``df`` whose key may be among the keys, or with ``present=False`` those whose key is not."""
+    def keep(self, df: DataFrame, column: str, present: bool = True, then: Batches | None = None,
+             schema: str | None = None) -> DataFrame:
+        """Rows of ``df`` whose key may be among the keys, or with ``present=False`` those whose key is not.
+
+        ``then`` works on the rows kept, in the same Python worker, and ``schema`` states what it returns.
+        """
         bits, at = self._bits, df.columns.index(column)
 
         def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,4 +48,4 @@ class KeyFilter:
             for batch in batches:
                 keys = np.asarray(batch.column(at))
                 yield batch.filter(pa.array(held[keys % SLOTS] == present))
-        return df.mapInArrow(keep, df.schema)
+        return df.mapInArrow(lambda batches: then(keep(batches)), schema) if then else df.mapInArrow(keep, df.schema)

@@ -241,12 +241,12 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, keep_text
     ranges = saved(repeated_ranges(keyed, min_bytes).groupBy("key")
                    .agg(F.collect_list(F.struct("first", "stop")).alias("ranges")), "repeat-ranges")
     # Documents without a repeat need no join, so their texts are not shuffled.
-    affected, columns = KeyFilter(ranges, "key"), ["doc_id", "text", "ranges"]
-    clean = affected.keep(keyed, "key", present=False).withColumn("ranges", F.lit(None).cast(ranges.schema["ranges"].dataType))
-    return (affected.keep(keyed, "key").join(ranges, "key", "left").select(columns).unionByName(clean.select(columns))
-            .mapInArrow(_cutter(min_bytes, keep_text),
-                        f"doc_id {dict(docs.dtypes)['doc_id']}, n_bytes long, n_removed long, n_spans long, "
-                        "kept_sha256 string, kept_text string"))
+    affected, cut = KeyFilter(ranges, "key"), _cutter(min_bytes, keep_text)
+    schema = (f"doc_id {dict(docs.dtypes)['doc_id']}, n_bytes long, n_removed long, n_spans long, "
+              "kept_sha256 string, kept_text string")
+    whole = keyed.select("doc_id", "text", F.lit(None).cast(ranges.schema["ranges"].dataType).alias("ranges"), "key")
+    return (affected.keep(keyed, "key").join(ranges, "key", "left").select("doc_id", "text", "ranges").mapInArrow(cut, schema)
+            .unionByName(affected.keep(whole, "key", present=False, then=cut, schema=schema)))
 
 
 def run_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
