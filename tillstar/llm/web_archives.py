@@ -166,7 +166,8 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                     rows.append((page_of(warc["WARC-Record-ID"]), int(http["Content-Length"]) if revisit else len(payload), digest,
                                  warc["WARC-Type"], page_of(warc["WARC-Refers-To"]) if revisit else None))
             yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
-    return archives.select("path", "size").repartition("path").mapInArrow(
+    # A given number of partitions is not merged again, so archives are read side by side.
+    return archives.select("path", "size").repartition(max(1, archives.count())).mapInArrow(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
