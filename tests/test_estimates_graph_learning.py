@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.graph import connected_components, weighted_pagerank
 from tillstar.operators.ranking import count_strictly_below
 from tillstar.plans import baskets, estimates, learning
-from tillstar.plans.star import Star
+from tillstar.plans.star import Star, build_star
 
 
 def synthetic_star(spark, n_orders=400, seed=7):
@@ -157,3 +157,16 @@ def test_segments_cover_every_customer(synth):
     got = seg.collect()
     assert {r.customer_id for r in got} == {r[2] for r in fact}
     assert {r.segment for r in got} <= {0, 1, 2}
+
+
+def test_forecast_errs_less_than_the_recent_mean(spark, small_dir):
+    star = build_star(spark.read.parquet(f"{small_dir}/staging_backlog.parquet"))
+    rows = learning.demand_forecast(star).collect()
+    start = min(r.week_start for r in rows)
+    recent = {r.product_id: r.units / 8 for r in star.fact_with_dates().where(
+        F.col("order_date").between(F.lit(start - timedelta(weeks=8)), F.lit(start - timedelta(days=1))))
+        .groupBy("product_id").agg(F.sum("quantity").alias("units")).collect()}
+    forecast = sum(abs(r.forecast_units - r.actual_units) for r in rows)
+    assert 0 < forecast <= sum(abs(recent.get(r.product_id, 0) - r.actual_units) for r in rows)
+    assert any(r.forecast_units > 0 for r in rows)
+    assert learning.demand_forecast(build_star(spark.read.parquet(f"{small_dir}/staging_backlog.parquet").limit(0))).count() == 0
