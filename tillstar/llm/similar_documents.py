@@ -10,17 +10,17 @@ these prefixes are joined.
   never the result.
 * Documents with equal sets form one class.  Classes with identical prefix and
   size form one group; groups, not documents, are joined on prefix elements.
-* Groups that meet are expanded to their classes.  A pair of classes is
-  verified on its whole shingle sets, after a size test and two lower bounds on
-  the difference have thrown out most pairs: one from parity bits, tested
+* Pairs of groups that pass the size test are expanded to their classes.  A
+  pair of classes is verified on its whole shingle sets, after two lower bounds
+  on the difference have thrown out most pairs: one from parity bits, tested
   inside the join, and one from counts by hash range, for very long texts.
 
 Only connectivity is asked for, so not every pair of a large family of near
 copies is verified.  First each class meets the few smallest classes with
 which it shares its first prefix element; then, where an element still spans
-several components, the members outside meet a few pivots; last, all pairs
-that still lie in different components.  The last step leaves out no pair, so
-no link between different texts is lost.
+several components, the members outside meet a few pivots; last, groups are
+joined for all pairs that still lie in different components.  This step leaves
+out no pair, so no link between different texts is lost.
 
 Sets and shingles are compared by 64-bit hashes.
 """
@@ -186,8 +186,9 @@ def _meetings(sketches: DataFrame, classes: DataFrame) -> DataFrame:
     shared = elements.groupBy("element").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     members = classes.select("family", "class", "n_shingles")
     within = members.groupBy("family").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    return (elements.join(shared, "element").join(members, "family").select("element", "class", "n_shingles")
-            .unionByName(members.join(within, "family").select(F.col("family").alias("element"), "class", "n_shingles")))
+    return (elements.join(shared, "element").join(members, "family").select("element", "family", "class", "n_shingles")
+            .unionByName(members.join(within, "family")
+                         .select(F.col("family").alias("element"), "family", "class", "n_shingles")))
 
 
 def _apart(meetings: DataFrame, components: DataFrame | None) -> DataFrame:
@@ -201,34 +202,57 @@ def _apart(meetings: DataFrame, components: DataFrame | None) -> DataFrame:
     return placed.join(mixed, "element")
 
 
-def _pairs(meetings: DataFrame, classes: DataFrame, pivots: int | None, percent: int) -> DataFrame:
-    """Distinct pairs in different components that share an element and may be similar enough.
+def _alike(percent: int) -> str:
+    """Sizes allow the similarity."""
+    return f"100 * n_shingles >= {percent} * n_b and 100 * n_b >= {percent} * n_shingles"
 
-    Sizes must be alike, and no more parity bits may differ than shingles may:
-    every bit that differs stands for a shingle that only one set has.  With
-    ``pivots``, only pairs with one of the smallest classes of the element.
-    Without, a pair is left to the smallest element that both classes remember.
-    """
-    meetings = meetings.join(classes.select("class", "parity"), "class")
-    if not pivots:
-        smallest = F.slice(F.sort_array(F.collect_set("element")), 1, REMEMBERED)
-        meetings = (meetings.join(meetings.groupBy("class").agg(smallest.alias("smallest")), "class")
-                    .withColumn("earlier", F.filter("smallest", lambda e: e < F.col("element"))).drop("smallest"))
-    other = meetings.select("element", F.col("class").alias("b"), F.col("component").alias("component_b"),
-                            F.col("n_shingles").alias("n_b"), F.col("parity").alias("parity_b"),
-                            *([] if pivots else [F.col("earlier").alias("earlier_b")]))
-    if pivots:
-        rank = F.row_number().over(Window.partitionBy("element").orderBy("b"))
-        other = other.withColumn("rank", rank).where(F.col("rank") <= pivots).drop("rank")
+
+def _near(percent: int) -> str:
+    """No more parity bits differ than shingles may: each that differs stands for a shingle that only one set has."""
     differing = " + ".join(f"bit_count(parity[{i}] ^ parity_b[{i}])" for i in range(PARITY_WORDS))
+    return f"{100 + percent} * ({differing}) <= {100 - percent} * (n_shingles + n_b)"
+
+
+def _pivot_pairs(meetings: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs in different components of any class and one of the smallest with which it shares an element."""
+    meetings = meetings.join(classes.select("class", "parity"), "class")
+    rank = F.row_number().over(Window.partitionBy("element").orderBy("b"))
+    other = (meetings.select("element", F.col("class").alias("b"), F.col("component").alias("component_b"),
+                             F.col("n_shingles").alias("n_b"), F.col("parity").alias("parity_b"))
+             .withColumn("rank", rank).where(F.col("rank") <= PIVOTS).drop("rank"))
     found = (meetings.withColumnRenamed("class", "a").join(other, "element")
-             .where("component <> component_b" + ("" if pivots else " and a < b"))
-             .where(f"100 * n_shingles >= {percent} * n_b and 100 * n_b >= {percent} * n_shingles")
-             .where(f"{100 + percent} * ({differing}) <= {100 - percent} * (n_shingles + n_b)"
-                    + ("" if pivots else " and not arrays_overlap(earlier, earlier_b)")))
+             .where("component <> component_b").where(_alike(percent)).where(_near(percent)))
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _group_pairs(meetings: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """All pairs of classes in different components that share an element and may be similar enough.
+
+    Groups are joined, not classes: a pair of groups stands for all pairs of
+    their classes, is left to the smallest element that both remember, and is
+    expanded only if sizes are alike and the two span several components.
+    """
+    groups = meetings.groupBy("family", "element").agg(
+        F.first("n_shingles").alias("n_shingles"), F.min("component").alias("low"), F.max("component").alias("high"))
+    smallest = F.slice(F.sort_array(F.collect_set("element")), 1, REMEMBERED)
+    groups = (groups.join(groups.groupBy("family").agg(smallest.alias("smallest")), "family")
+              .withColumn("earlier", F.filter("smallest", lambda e: e < F.col("element"))).drop("smallest"))
+    other = groups.select("element", F.col("family").alias("family_b"), F.col("n_shingles").alias("n_b"),
+                          F.col("low").alias("low_b"), F.col("high").alias("high_b"), F.col("earlier").alias("earlier_b"))
+    between = (groups.join(other, "element").where("family < family_b").where(_alike(percent))
+               .where("least(low, low_b) < greatest(high, high_b) and not arrays_overlap(earlier, earlier_b)")
+               .select("family", "family_b"))
+    within = groups.where("low < high").select("family", F.col("family").alias("family_b"))
+    members = (meetings.select("family", "class", "component").distinct()
+               .join(classes.select("class", "n_shingles", "parity"), "class"))
+    others = members.select(F.col("family").alias("family_b"), F.col("class").alias("b"), F.col("component").alias("component_b"),
+                            F.col("n_shingles").alias("n_b"), F.col("parity").alias("parity_b"))
+    found = (between.unionByName(within).distinct()
+             .join(members.withColumnRenamed("class", "a"), "family").join(others, "family_b")
+             .where("component <> component_b and (family <> family_b or a < b)").where(_near(percent)))
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
 def _close_enough(threshold: float):
     """Keep pairs whose counters allow the similarity: sets differ by no less than their counts do."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -300,11 +324,11 @@ def _located(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
 
     copies = keyed.select("key", "text")
     first = meetings.groupBy("class", "n_shingles").agg(F.min("element").alias("element"))
-    links = saved(_verified(_pairs(_apart(first, None), classes, PIVOTS, percent), classes, copies, shingle_words, percent),
+    links = saved(_verified(_pivot_pairs(_apart(first, None), classes, percent), classes, copies, shingle_words, percent),
                   "similar-links")
-    for pivots in (PIVOTS, None):
+    for pairs in (_pivot_pairs, _group_pairs):
         apart = saved(_apart(meetings, _components(links)), "similar-apart")
-        more = saved(_verified(_pairs(apart, classes, pivots, percent), classes, copies, shingle_words, percent), "similar-links")
+        more = saved(_verified(pairs(apart, classes, percent), classes, copies, shingle_words, percent), "similar-links")
         links = links.unionByName(more)
 
     placed = classes.select("class").join(_components(links).withColumnRenamed("id", "class"), "class", "left")
