@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from tillstar.schemas import MONEY
 
+#: A key with this share of all lines is joined apart from the others when masters are large.
+HOT_SHARE = 0.01
+
 STAGING_OUTPUT = ("file_name", "line_no", "order_id", "order_date", "product_name", "product_price",
                   "product_id", "quantity", "customer_id", "customer_name", "gender", "supplier_id",
                   "supplier_name", "store_id", "store_name", "time_id", "total_sale")
@@ -31,6 +34,45 @@ def match_masters(lines: DataFrame, customers: DataFrame, products: DataFrame) -
             .withColumn("_has_product", F.coalesce("_has_product", F.lit(False))))
 
 
+def frequent_keys(lines: DataFrame, keys: tuple[str, ...] = ("customer_id", "product_id"),
+                  share: float = HOT_SHARE) -> dict[str, list]:
+    """Per key column, the values that may fill ``share`` of the rows or more: at most ``1 / share`` of them."""
+    most = int(1 / share)
+    counts = lines.agg(F.count(F.lit(1)).alias("rows"),
+                       *[F.expr(f"approx_top_k({k}, {most}, {100 * most})").alias(k) for k in keys]).first()
+    return {k: [top["item"] for top in counts[k] or [] if top["count"] >= share * counts["rows"]] for k in keys}
+
+
+def _join_spread(lines: DataFrame, master: DataFrame, key: str, hot: list) -> DataFrame:
+    """Left join in which rows of ``hot`` keys are dealt evenly over all tasks instead of by key."""
+    if not hot:
+        return lines.join(master.hint("merge"), key, "left")
+    values = [c for c in master.columns if c != key]
+    is_hot = F.col(key).isin(hot)
+    spread = lines.withColumn("_hot", is_hot).withColumn(
+        "_dealt_by", F.when(is_hot, F.xxhash64(*lines.columns)).otherwise(F.col(key)))
+    many = master.select(F.col(key).alias("_key"), *[F.col(c).alias(f"_many_{c}") for c in values]).hint("merge")
+    few = F.broadcast(master.where(is_hot))  # one row a key
+    joined = (spread.join(many, (F.col("_dealt_by") == F.col("_key")) & ~F.col("_hot"), "left")
+              .join(few, key, "left"))
+    return joined.select(*lines.columns, *[F.coalesce(c, f"_many_{c}").alias(c) for c in values])
+
+
+def match_large_masters(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Like ``match_masters``, for masters too large to broadcast; ``lines`` should be persisted.
+
+    A customer or product with a hundredth of all lines would gather them in
+    one task of a shuffled join.  There are few such keys, so their master rows
+    are broadcast and their lines dealt over all tasks.  ``customers`` and
+    ``products`` must hold one row per key.
+    """
+    hot = frequent_keys(lines)
+    matched = _join_spread(lines, customers.withColumn("_has_customer", F.lit(True)), "customer_id", hot["customer_id"])
+    matched = _join_spread(matched, products.withColumn("_has_product", F.lit(True)), "product_id", hot["product_id"])
+    return (matched.withColumn("_has_customer", F.coalesce("_has_customer", F.lit(False)))
+            .withColumn("_has_product", F.coalesce("_has_product", F.lit(False))))
+
+
 def enriched_rows(matched: DataFrame, extra_cols: tuple[str, ...] = ()) -> DataFrame:
     """Matched lines as staging rows; sale value = quantity x price, exact to the cent."""
     total = (F.col("quantity").cast("decimal(10,0)") * F.col("product_price")).cast(MONEY)

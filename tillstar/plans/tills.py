@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.numbers import as_double
 from tillstar.operators.snapshot import first_by_key
-from tillstar.plans.star import build_star
-from tillstar.plans.star_sql import STAR_FROM_STAGING_SQL
-from tillstar.plans.warehouse_jobs import STAR_INCREMENTAL_LOAD_SQL, run_star_incremental_load
+from tillstar.operators.validate import check_lines
+from tillstar.plans.star import Star, build_star
+from tillstar.plans.star_sql import STAR_FROM_STAGING_SQL, date_sql
+from tillstar.plans.warehouse_jobs import (INCREMENTAL_TABLES_SQL, STAR_INCREMENTAL_LOAD_SQL, load_backlog_and_feed,
+                                           run_star_incremental_load)
 from tillstar.session import fresh_dir
 from tillstar.sources import tables
 from tillstar.sources import warehouse as wh
@@ -82,12 +84,60 @@ def store_basket_affinity(baskets: DataFrame) -> DataFrame:
                     _lift("pair_orders", "baskets", "n_a", "n_b").alias("lift"), "chain_lift"))
 
 
+def interstore_settlement(star: Star, receipts: DataFrame) -> DataFrame:
+    """Per month and pair of stores, what each owes the other for products paid for at the wrong one.
+
+    A sale belongs to the store of its product but its money lies at the till
+    where the order was paid.  Sales without a receipt, or paid where they
+    belong, need no settlement.  Sales of an order without a date settle under
+    a NULL month.
+    """
+    paid_at = first_receipts(receipts).select("order_id", F.col("store_id").alias("paid_at"))
+    # An order's sales are summed per store first, so one row per order and store meets its receipt and date.
+    owed = (star.fact.groupBy("order_id", "store_id").agg(F.sum("sales").alias("sales"))
+            .join(paid_at, "order_id").where("store_id <> paid_at")
+            .join(star.dim_time.select("order_id", F.trunc("order_date", "month").alias("month")), "order_id", "left"))
+    to_a = F.sum(F.when(F.col("store_id") < F.col("paid_at"), F.col("sales")).otherwise(0))
+    to_b = F.sum(F.when(F.col("store_id") > F.col("paid_at"), F.col("sales")).otherwise(0))
+    pairs = owed.groupBy("month", F.least("store_id", "paid_at").alias("store_a"),
+                         F.greatest("store_id", "paid_at").alias("store_b")).agg(to_a.alias("to_a"), to_b.alias("to_b"))
+    return pairs.select("month", "store_a", "store_b", as_double("to_a").alias("owed_to_a"),
+                        as_double("to_b").alias("owed_to_b"), as_double(F.col("to_a") - F.col("to_b")).alias("net_to_a"))
+
+
+def receipts_without_sales(fact: DataFrame, receipts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Orders that a till has printed but the fact lacks, and how far their feed lines got.
+
+    ``unmatched``: a line was valid, but its customer or product is in no
+    master.  ``rejected``: all lines were invalid.  ``missing``: no line
+    landed.  Receipts that tills print for tests look the same as lost sales.
+    """
+    lost = first_receipts(receipts).join(fact.select("order_id"), "order_id", "left_anti")
+    landed = check_lines(lines).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("feed_lines"), F.count_if(F.col("reason").isNull()).alias("valid_lines"))
+    status = (F.when(F.col("valid_lines") > 0, "unmatched").when(F.col("feed_lines") > 0, "rejected").otherwise("missing"))
+    return lost.join(landed, "order_id", "left").select(
+        "order_id", "store_id", "till_id", "printed_at",
+        F.coalesce("feed_lines", F.lit(0).cast("bigint")).alias("feed_lines"), status.alias("status"))
+
+
 def run_till_daily_takings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Takings of every till over the star after the backlog and the feed are loaded."""
     return till_daily_takings(run_star_incremental_load(spark, data_dir),
                               tables.read_table(spark, data_dir, "till_receipts"))
 
 
+def run_interstore_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settlement between stores over the star after the backlog and the feed are loaded."""
+    return interstore_settlement(load_backlog_and_feed(spark, data_dir), tables.read_table(spark, data_dir, "till_receipts"))
+
+
+def run_receipts_without_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts whose sales are in neither the backlog nor the feed's loaded lines."""
+    return receipts_without_sales(load_backlog_and_feed(spark, data_dir).fact,
+                                  tables.read_table(spark, data_dir, "till_receipts"), tables.feed_lines(spark, data_dir))
+
+
 def run_store_basket_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair affinity per store; the baskets are written once, as three counts read them."""
     baskets = store_baskets(build_star(tables.staging_backlog(spark, data_dir)).fact,
@@ -114,6 +164,33 @@ FROM loaded l LEFT JOIN receipts r USING (order_id)
 GROUP BY 1, 2, 3
 """
 
+INTERSTORE_SETTLEMENT_SQL = INCREMENTAL_TABLES_SQL + f"""
+, {_RECEIPTS_SQL}
+, feed_dates AS (SELECT order_id, {date_sql('arg_min(order_date, (arrived_at, file_name, line_no))')} AS order_date
+                 FROM enriched GROUP BY order_id)
+, owed AS (
+  SELECT CAST(date_trunc('month', CASE WHEN t.order_id IS NULL THEN d.order_date ELSE t.order_date END) AS DATE) AS month,
+         f.store_id AS owner, r.store_id AS payer, f.sales
+  FROM incremental_fact f JOIN receipts r USING (order_id)
+  LEFT JOIN dim_time t USING (order_id) LEFT JOIN feed_dates d USING (order_id)
+  WHERE f.store_id <> r.store_id)
+SELECT month, least(owner, payer) AS store_a, greatest(owner, payer) AS store_b,
+       CAST(COALESCE(SUM(sales) FILTER (WHERE owner < payer), 0) AS DOUBLE) AS owed_to_a,
+       CAST(COALESCE(SUM(sales) FILTER (WHERE owner > payer), 0) AS DOUBLE) AS owed_to_b,
+       CAST(SUM(CASE WHEN owner < payer THEN sales ELSE -sales END) AS DOUBLE) AS net_to_a
+FROM owed GROUP BY 1, 2, 3
+"""
+
+RECEIPTS_WITHOUT_SALES_SQL = INCREMENTAL_TABLES_SQL + f"""
+, {_RECEIPTS_SQL}
+SELECT r.order_id, r.store_id, r.till_id, r.printed_at, COUNT(c.line_no) AS feed_lines,
+       CASE WHEN COUNT(c.line_no) = 0 THEN 'missing' WHEN bool_or(c.reason IS NULL) THEN 'unmatched'
+            ELSE 'rejected' END AS status
+FROM receipts r LEFT JOIN checked c ON c.oid = r.order_id
+WHERE r.order_id NOT IN (SELECT order_id FROM incremental_fact)
+GROUP BY ALL
+"""
+
 STORE_BASKET_AFFINITY_SQL = STAR_FROM_STAGING_SQL + f"""
 , {_RECEIPTS_SQL}
 , bk AS (SELECT DISTINCT r.store_id, f.order_id, f.product_id FROM fact_sales f JOIN receipts r USING (order_id)),

@@ -215,12 +215,17 @@ def run_feed_to_star_batch(spark: SparkSession, data_dir: str) -> DataFrame:
                             "sales", "quantity")
 
 
-def run_star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the backlog (load 1), then the newly enriched feed (load 2), into one star."""
+def load_backlog_and_feed(spark: SparkSession, data_dir: str) -> Star:
+    """One stored star that holds the backlog and then the newly enriched feed."""
     warehouse = fresh_dir(spark, "warehouse")
     load_star(spark, tables.staging_backlog(spark, data_dir), warehouse, load_id="backlog", summarize=False)
-    fact = feed_to_star(spark, tables.feed_lines(spark, data_dir), tables.customer_master(spark, data_dir),
-                        tables.product_master(spark, data_dir), warehouse, load_id="feed").fact
+    return feed_to_star(spark, tables.feed_lines(spark, data_dir), tables.customer_master(spark, data_dir),
+                        tables.product_master(spark, data_dir), warehouse, load_id="feed")
+
+
+def run_star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the backlog (load 1), then the newly enriched feed (load 2), into one star."""
+    fact = load_backlog_and_feed(spark, data_dir).fact
     return fact.select("order_id", "product_id", "customer_id", "store_id", "supplier_id", "sales",
                        "quantity", F.when(F.col(wh.LOAD_COLUMN) == "backlog", 1).otherwise(2).alias("load_no"))
 
