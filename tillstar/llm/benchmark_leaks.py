@@ -23,6 +23,8 @@ MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 4, 6), (0, 2, 3, 6, 7), (0, 1, 4, 6, 9))
 #: Items of fewer words than this have masks of their own, as a replaced word would hide them from those above.
 SHORT_WORDS = 12
 SHORT_MASKS = ((0, 1, 2), (0, 1, 3))
+#: Items of one or two words are found only as they stand.
+WHOLE_MASKS = {1: ((0,),), 2: ((0, 1),)}
 #: A leak agrees in this share of this many neighbouring words, or of the whole item if it is shorter.
 WINDOW_WORDS = 20
 SAME_SHARE = 0.8
@@ -39,11 +41,15 @@ def _hashed(texts: pa.Array) -> list[np.ndarray]:
     return out
 
 
+def _masks(n_words: int) -> tuple[tuple[int, ...], ...]:
+    return WHOLE_MASKS.get(n_words, SHORT_MASKS if n_words < SHORT_WORDS else MASKS)
+
+
 def _seeds(items: list[np.ndarray]) -> list[tuple[tuple[int, ...], np.ndarray, np.ndarray, np.ndarray]]:
     """Each mask that fits an item, with the sorted hashes of its items, item number and word."""
     seeds = []
-    for mask in (*MASKS, *SHORT_MASKS):
-        each = [grams(item if (len(item) < SHORT_WORDS) == (mask in SHORT_MASKS) else item[:0], mask) for item in items]
+    for mask in (*MASKS, *SHORT_MASKS, *WHOLE_MASKS[2], *WHOLE_MASKS[1]):
+        each = [grams(item if mask in _masks(len(item)) else item[:0], mask) for item in items]
         hashes = np.concatenate([*each, np.zeros(0, np.uint64)])
         item = np.repeat(np.arange(len(each)), [len(e) for e in each])
         word = np.concatenate([*(np.arange(len(e)) for e in each), np.zeros(0, np.int64)]).astype(np.int64)
@@ -114,8 +120,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``doc_id``, ``item_id``, and the best agreeing stretch of the document as
     ``first_word``, ``end_word`` (exclusive) and ``same_words``.  Words are
     runs of letters and digits with A-Z in lower case.  An item of one or
-    two words is no passage and is not looked for, nor is a null; a null text
-    holds nothing; repeated rows each give their own rows; other columns are
+    two words counts wherever it stands unchanged.  A null item and a null text
+    hold nothing; repeated rows each give their own rows; other columns are
     ignored.
     """
     schema = f"doc_id {dict(docs.dtypes)['doc_id']}, item_id long, first_word long, end_word long, same_words long"
@@ -125,11 +131,18 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, with all their columns."""
+def without_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 3) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item of ``min_words`` or more, with all their columns.
+
+    A shorter item is a phrase that clean texts use as well: by default, items
+    of one or two words cost no document its place.  Rows with a null text stay.
+    """
     at = docs.columns.index("text")
     for ids, items in _item_blocks(benchmark):
-        search = _searcher(ids, items)
+        long_enough = [(i, item) for i, item in zip(ids, items) if len(item) >= min_words]
+        if not long_enough:
+            continue
+        search = _searcher(*map(list, zip(*long_enough)))
 
         def keep(batches: Iterator[pa.RecordBatch], search=search) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
