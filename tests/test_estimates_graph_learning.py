@@ -170,3 +170,26 @@ def test_forecast_errs_less_than_the_recent_mean(spark, small_dir):
     assert 0 < forecast <= sum(abs(recent.get(r.product_id, 0) - r.actual_units) for r in rows)
     assert any(r.forecast_units > 0 for r in rows)
     assert learning.demand_forecast(build_star(spark.read.parquet(f"{small_dir}/staging_backlog.parquet").limit(0))).count() == 0
+
+
+def test_cooccurrence_scores_do_not_depend_on_blocks(spark, monkeypatch):
+    """Each customer's best products equal those of adding up all confidences, however the work is divided."""
+    bought = {(c, (c * 7 + i * i) % 23) for c in range(1, 31) for i in range(c % 5 + 1)}
+    conf = {(a, b): ((a * b) % 8 + 1) / 8 for a in range(23) for b in range(23) if a != b and (a == 0 or (a + b) % 3 == 0)}
+    history = spark.createDataFrame(sorted(bought), "customer_id bigint, product_id bigint")
+    pairs = spark.createDataFrame([(a, b, x, 100 - b) for (a, b), x in conf.items()],
+                                  "item_a bigint, item_b bigint, conf double, prank bigint")
+    expected = set()
+    for customer in range(1, 30):
+        mine = {p for c, p in bought if c == customer}
+        scores = {b: sum(conf.get((a, b), 0) for a in mine) for b in range(23) if b not in mine}
+        best = sorted((b for b in scores if scores[b]), key=lambda b: (-scores[b], 100 - b))[:3]
+        expected |= {(customer, b, scores[b]) for b in best}
+    for customers, products in ((20_000, 2_000), (7, 5)):
+        monkeypatch.setattr(learning, "CUSTOMER_BLOCK", customers)
+        monkeypatch.setattr(learning, "PRODUCT_BLOCK", products)
+        got = learning._cooccurrence_scores(history, pairs, history.select("customer_id").distinct().where("customer_id < 30"), 3)
+        per_customer = {}
+        for r in got.join(pairs.select("item_b", "prank").distinct(), got.product_id == pairs.item_b).collect():
+            per_customer.setdefault(r.customer_id, []).append((-r.score, r.prank, r.product_id))
+        assert {(c, p, -s) for c, found in per_customer.items() for s, _, p in sorted(found)[:3]} == expected
