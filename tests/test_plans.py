@@ -37,3 +37,25 @@ def test_large_master_join_shuffles_only_the_feed(spark, small_dir, scratch):
     assert "BroadcastExchange" not in text and text.count("SortMergeJoin") == 2
     assert text.count("Bucketed: true") == 2
     assert text.count("Exchange hashpartitioning") == 2
+
+
+def test_loads_in_landing_order_carry_only_what_they_store(spark, small_dir):
+    from pyspark.sql import functions as F
+    from tillstar.plans.star import star_candidates
+    from tillstar.sources import tables
+
+    staging = tables.staging_backlog(spark, small_dir).withColumns(
+        {"arrived_at": F.current_timestamp(), "file_name": F.lit("a.csv"), "line_no": F.lit(2)})
+    fact = star_candidates(staging, order_by=("arrived_at", "file_name", "line_no"))["fact_sales"]
+    read = plan_text(fact).split("ReadSchema:")[1].split("\n")[0]
+    assert "total_sale" in read and "_name" not in read and "gender" not in read
+
+
+def test_first_by_key_carries_each_column_once(spark):
+    from tillstar.operators.snapshot import first_by_key
+
+    rows = spark.createDataFrame([(1, 5, "b"), (1, 4, "c"), (1, 4, "a"), (2, None, "z")], "k int, n int, t string")
+    first = first_by_key(rows, "k", ["k", "n", "t"], ["t", "n"])
+    assert sorted(map(tuple, first.collect())) == [(1, "a", 4), (2, "z", None)]
+    carried = plan_text(first).split("min(struct(")[1].split("))")[0]
+    assert carried.count("n#") == 1 and carried.count("t#") == 1 and "k#" not in carried
