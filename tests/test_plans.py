@@ -39,16 +39,17 @@ def test_large_master_join_shuffles_only_the_feed(spark, small_dir, scratch):
     assert text.count("Exchange hashpartitioning") == 2
 
 
-def test_loads_in_landing_order_carry_only_what_they_store(spark, small_dir):
-    from pyspark.sql import functions as F
+def test_loads_in_landing_order_carry_only_what_they_store(spark):
     from tillstar.plans.star import star_candidates
-    from tillstar.sources import tables
 
-    staging = tables.staging_backlog(spark, small_dir).withColumns(
-        {"arrived_at": F.current_timestamp(), "file_name": F.lit("a.csv"), "line_no": F.lit(2)})
+    columns = ("order_id bigint, order_date string, product_name string, product_price double, product_id bigint, quantity int, "
+               "customer_id bigint, customer_name string, gender string, supplier_id bigint, supplier_name string, store_id bigint, "
+               "store_name string, time_id string, total_sale double, arrived_at timestamp, file_name string, line_no int")
+    staging = spark.createDataFrame([(1,) + (None,) * 17], columns)
     fact = star_candidates(staging, order_by=("arrived_at", "file_name", "line_no"))["fact_sales"]
-    read = plan_text(fact).split("ReadSchema:")[1].split("\n")[0]
-    assert "total_sale" in read and "_name" not in read and "gender" not in read
+    carried = plan_text(fact).split("min(struct(")[1].split("))")[0]
+    assert "total_sale#" in carried
+    assert not any(f"{c}#" in carried for c in ("product_name", "customer_name", "gender", "order_date", "order_id"))
 
 
 def test_first_by_key_carries_each_column_once(spark):
