@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillstar.operators.graph import connected_components, weighted_pagerank
+from tillstar.operators.graph import connected_components, settled, weighted_pagerank
 from tillstar.operators.ranking import count_strictly_below
 from tillstar.plans import baskets, estimates, learning
 from tillstar.plans.star import Star, build_star
@@ -119,6 +119,13 @@ def test_components_and_rank_against_brute_force(spark):
     assert math.isclose(sum(ranks.values()), 1.0, rel_tol=1e-9)
 
 
+def test_ranks_settle_where_only_rounding_is_left():
+    # Sums over 150,000 vertices keep changing by 2e-15 in total, above the bound.
+    changes = [1e-5, 6e-12, 1.4e-15, 2.2e-15, 2.0e-15]
+    stops = [settled(now, before, 1e-15) for before, now in zip([math.inf] + changes, changes)]
+    assert stops.index(True) == 3
+
+
 def test_frequent_sets_against_enumeration(synth):
     star, fact, _ = synth
     basket = {}
