@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import fixtures as fx
+from tillstar.operators.enrich import sent_if_small
 from tillstar.operators.snapshot import customer_snapshot, product_snapshot
 from tillstar.operators.validate import check_lines, fail_on_reject, rejected_lines, valid_lines
 from tillstar.plans.feed import duplicate_lines, enrich_feed, file_audit, order_conflicts
@@ -111,3 +112,17 @@ def test_landed_csv_round_trip(spark, scratch):
         assert back.file_name == "pos/b.csv"
         assert (back.order_id, back.order_date, back.product_id, back.quantity, back.customer_id,
                 back.time_id, back.extra) == r[:7]
+
+
+def test_small_products_reach_the_lines_without_a_shuffle(spark):
+    lines = spark.createDataFrame([(1, 10), (2, 11), (3, 99)], "line_no int, product_id bigint")
+    products = spark.createDataFrame([(10, "soap"), (11, "salt")], "product_id bigint, product_name string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the snapshot were above the planner's limit
+    try:
+        for most, join in ((2, "BroadcastHashJoin"), (1, "SortMergeJoin")):
+            joined = lines.join(sent_if_small(products, most), "product_id", "left")
+            assert join in joined._jdf.queryExecution().executedPlan().toString()
+            assert {(r.line_no, r.product_name) for r in joined.collect()} == {(1, "soap"), (2, "salt"), (3, None)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
