@@ -126,3 +126,23 @@ def test_small_products_reach_the_lines_without_a_shuffle(spark):
             assert {(r.line_no, r.product_name) for r in joined.collect()} == {(1, "soap"), (2, "salt"), (3, None)}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def landed(spark, rows):
+    columns = "order_id string, order_date string, product_id string, quantity string, customer_id string, time_id string"
+    return spark.createDataFrame([(*r, f"f{i % 2}.csv", 2 + i, datetime(2020, 1, 1 + i)) for i, r in enumerate(rows)],
+                                 columns + ", file_name string, line_no int, arrived_at timestamp")
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_distinct_values_are_gathered_for_clashing_orders_only(spark):
+    lines = landed(spark, [("1", "2019-01-05", "10", "1", "7", "1"), ("1", "2019-01-06", "10", "1", "7", "1"), ("1", "junk", "10", "1", "7", "1"),
+                           ("2", "2019-01-05", "10", "1", "7", "1"), ("2", "2019-1-5", "10", "1", "7", "1"),
+                           ("3", "junk", "10", "1", "7", "1"), ("3", "junk", "10", "1", "8", "1")])
+    found = order_conflicts(lines)
+    assert {tuple(r) for r in found.collect()} == {(1, 3, 1, 2), (3, 2, 2, 0)}
+    plan = plan_of(found)
+    assert "Expand" in plan and plan.index("Expand") < plan.index("LeftSemi")

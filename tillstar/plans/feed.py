@@ -124,13 +124,19 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
 
 
 def order_conflicts(lines: DataFrame) -> DataFrame:
-    """Order numbers whose valid lines disagree on customer or parsed order date."""
-    valid = valid_lines(check_lines(lines))
-    per_order = valid.groupBy("order_id").agg(
+    """Order numbers whose valid lines disagree on customer or parsed order date.
+
+    Few orders do.  The least and greatest values tell which, so that distinct
+    values are gathered for those alone.
+    """
+    valid = valid_lines(check_lines(lines)).select("order_id", "customer_id", parse_order_date("order_date").alias("order_date"))
+    spans = valid.groupBy("order_id").agg(*[f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max)
+                                            for c in ("customer_id", "order_date")])
+    clashing = spans.where("min_customer_id < max_customer_id or min_order_date < max_order_date").select("order_id")
+    return valid.join(clashing, "order_id", "left_semi").groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.countDistinct("customer_id").alias("customers"),
-        F.countDistinct(parse_order_date("order_date")).alias("dates"))
-    return per_order.filter((F.col("customers") > 1) | (F.col("dates") > 1))
+        F.countDistinct("order_date").alias("dates"))
 
 
 def calendar_attributes(lines: DataFrame) -> DataFrame:
