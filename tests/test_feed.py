@@ -146,3 +146,11 @@ def test_distinct_values_are_gathered_for_clashing_orders_only(spark):
     assert {tuple(r) for r in found.collect()} == {(1, 3, 1, 2), (3, 2, 2, 0)}
     plan = plan_of(found)
     assert "Expand" in plan and plan.index("Expand") < plan.index("LeftSemi")
+
+
+def test_texts_are_grouped_for_repeated_lines_only(spark):
+    lines = landed(spark, [("1", None, "10", "1", "7", "1"), ("1", None, "10", "1", "7", "1"), ("1", "10", None, "1", "7", "1"),
+                           ("2", "", "10", "1", "7", "1")])
+    found = duplicate_lines(lines)
+    assert [tuple(r) for r in found.collect()] == [("1", None, "10", "1", "7", "1", 2, 2, datetime(2020, 1, 1), datetime(2020, 1, 2))]
+    assert "LeftSemi" in plan_of(found)

@@ -113,9 +113,15 @@ def file_audit(lines: DataFrame, customer_master: DataFrame, product_master: Dat
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
-    """Six-field values delivered on two or more data lines, in one file or across files."""
-    data = lines.filter(F.col("line_no") > 1)
-    return (data.groupBy(*FEED_FIELDS)
+    """Six-field values delivered on two or more data lines, in one file or across files.
+
+    Nearly all lines come once.  They are sorted out by a hash first, so that
+    no task has to hold their texts.
+    """
+    data = lines.filter(F.col("line_no") > 1).withColumn("line_hash", F.xxhash64(*FEED_FIELDS))
+    again = data.groupBy("line_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("line_hash")
+    return (data.join(again, "line_hash", "left_semi")
+            .groupBy(*FEED_FIELDS)
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.countDistinct("file_name").alias("files"),
                  F.min("arrived_at").alias("first_arrived_at"),
