@@ -200,3 +200,10 @@ def test_cooccurrence_scores_do_not_depend_on_blocks(spark, monkeypatch):
         for r in got.join(pairs.select("item_b", "prank").distinct(), got.product_id == pairs.item_b).collect():
             per_customer.setdefault(r.customer_id, []).append((-r.score, r.prank, r.product_id))
         assert {(c, p, -s) for c, found in per_customer.items() for s, _, p in sorted(found)[:3]} == expected
+
+
+def test_segments_read_stored_customers_not_the_sales(synth):
+    star, fact, _ = synth
+    segments = learning.customer_segments(star)
+    assert "order_id" not in segments._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.customer_id for r in segments.collect()} == {row[2] for row in fact}
