@@ -46,6 +46,16 @@ def scratch(tmp_path):
     return str(tmp_path)
 
 
+def plan_nodes(df):
+    """All nodes of the physical plan; call it while adaptive execution is off, as that rewrites plans."""
+    found, nodes = [], [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        found.append(node)
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return found
+
+
 def norm(value):
     if isinstance(value, float):
         return "nan" if math.isnan(value) else round(value, 6)

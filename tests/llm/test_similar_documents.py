@@ -3,7 +3,8 @@
 import random
 import re
 
-from tillstar.llm.similar_documents import similar_groups
+from tests.conftest import plan_nodes
+from tillstar.llm.similar_documents import PARITY_WORDS, _group_pairs, similar_groups
 
 
 def by_all_pairs(rows, size, percent):
@@ -61,3 +62,20 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     got = sorted(map(tuple, similar_groups(docs).collect()), key=str)
     assert got == sorted([(4, 2, 4), (4, 2, 4), (None, 2, 4), (None, 0, None)], key=str)
     assert similar_groups(docs.limit(0)).collect() == []
+
+
+def test_many_groups_at_one_element_leave_few_pairs(spark):
+    """Sets that share an element but little else are told apart inside the join, not after it."""
+    rng = random.Random(3)
+    classes = spark.createDataFrame([(i, 200, [rng.getrandbits(63) for _ in range(PARITY_WORDS)]) for i in range(60)],
+                                    "class long, n_shingles long, parity array<long>")
+    meetings = classes.selectExpr("7L as element", "class as family", "class", "n_shingles", "60L as holders",
+                                  "class as component")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        pairs = _group_pairs(meetings, classes, 85)
+        assert pairs.collect() == []
+        made = [n.metrics().apply("numOutputRows").value() for n in plan_nodes(pairs) if "Join" in n.nodeName()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert made and max(made) < 1000  # there are 1,770 pairs

@@ -15,6 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.llm.keyfilter import KeyFilter
 from tillstar.llm.storage import read_table, saved
 
 #: Share of good documents that each rule may reject in each stratum.
@@ -149,10 +150,20 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
+def labelled_measures(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Counts of the documents that may have a label.
+
+    Texts are measured where they are, so that only their counts are joined to
+    the labels.
+    """
+    key = F.xxhash64("doc_id").alias("key")
+    labelled = KeyFilter(labels.select(key), "key").keep(docs.select(key, "doc_id", "text", "lang"), "key")
+    return with_measures(labelled).drop("key", "text")
+
+
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with all their columns."""
-    labelled = docs.select("doc_id", "text", "lang").join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    cuts = saved(cutoffs(with_measures(labelled), labels), "quality-cutoffs")
+    cuts = saved(cutoffs(labelled_measures(docs, labels), labels), "quality-cutoffs")
     own = F.struct(*docs.columns).alias("own")  # so that no column clashes with a count
     judged = with_verdict(with_measures(docs.select("text", "lang", own)), cuts)
     return judged.where("kept").select("own.*")

@@ -13,14 +13,14 @@ these prefixes are joined.
 * Pairs of groups that pass the size test are expanded to their classes.  A
   pair of classes is verified on its whole shingle sets, after two lower bounds
   on the difference have thrown out most pairs: one from parity bits, tested
-  inside the join, and one from counts by hash range, for very long texts.
+  inside the join where many groups share an element, and one from counts by hash range, for very long texts.
 
 Only connectivity is asked for, so not every pair of a large family of near
 copies is verified.  First each class meets the few smallest classes with
-which it shares its first prefix element; then, where an element still spans
-several components, the members outside meet a few pivots; last, groups are
-joined for all pairs that still lie in different components.  This step leaves
-out no pair, so no link between different texts is lost.
+which it shares its first prefix element; then, where an element of many
+groups still spans several components, the members outside meet a few pivots;
+last, groups are joined for all pairs that still lie in different components.
+This step leaves out no pair, so no link between different texts is lost.
 
 Sets and shingles are compared by 64-bit hashes.
 """
@@ -180,15 +180,15 @@ def _sketcher(size: int, threshold: float, common: Frequencies):
 
 
 def _meetings(sketches: DataFrame, classes: DataFrame) -> DataFrame:
-    """(element, class) for every prefix element that more than one class holds."""
+    """(element, class) for every prefix element that more than one class holds, with the number of its ``holders``."""
     families = sketches.groupBy("family").agg(F.first("prefix").alias("prefix"))
     elements = families.select("family", F.explode("prefix").alias("element"))
-    shared = elements.groupBy("element").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = elements.groupBy("element").agg(F.count("*").alias("holders")).where("holders > 1")
     members = classes.select("family", "class", "n_shingles")
-    within = members.groupBy("family").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    return (elements.join(shared, "element").join(members, "family").select("element", "family", "class", "n_shingles")
+    within = members.groupBy("family").agg(F.count("*").alias("holders")).where("holders > 1")
+    return (elements.join(shared, "element").join(members, "family").select("element", "family", "class", "n_shingles", "holders")
             .unionByName(members.join(within, "family")
-                         .select(F.col("family").alias("element"), "family", "class", "n_shingles")))
+                         .select(F.col("family").alias("element"), "family", "class", "n_shingles", "holders")))
 
 
 def _apart(meetings: DataFrame, components: DataFrame | None) -> DataFrame:
@@ -231,20 +231,27 @@ def _group_pairs(meetings: DataFrame, classes: DataFrame, percent: int) -> DataF
     Groups are joined, not classes: a pair of groups stands for all pairs of
     their classes, is left to the smallest element that both remember, and is
     expanded only if sizes are alike and the two span several components.
+    An element of many groups has pairs by the square of their number, so there
+    groups of one class bring its parity bits and few pairs leave the join.
     """
+    members = saved(meetings.select("family", "class", "component").distinct()
+                    .join(classes.select("class", "n_shingles", "parity"), "class"), "similar-members")
+    alone = members.groupBy("family").agg(F.count("*").alias("n"), F.first("parity").alias("parity")).where("n = 1").drop("n")
     groups = meetings.groupBy("family", "element").agg(
-        F.first("n_shingles").alias("n_shingles"), F.min("component").alias("low"), F.max("component").alias("high"))
+        F.first("n_shingles").alias("n_shingles"), F.min("component").alias("low"), F.max("component").alias("high"),
+        F.first("holders").alias("holders"))
     smallest = F.slice(F.sort_array(F.collect_set("element")), 1, REMEMBERED)
-    groups = (groups.join(groups.groupBy("family").agg(smallest.alias("smallest")), "family")
-              .withColumn("earlier", F.filter("smallest", lambda e: e < F.col("element"))).drop("smallest"))
+    groups = (groups.join(groups.groupBy("family").agg(smallest.alias("smallest")).join(alone, "family", "left"), "family")
+              .withColumn("earlier", F.filter("smallest", lambda e: e < F.col("element")))
+              .withColumn("parity", F.when(F.col("holders") > PIVOTS, F.col("parity"))).drop("smallest", "holders"))
     other = groups.select("element", F.col("family").alias("family_b"), F.col("n_shingles").alias("n_b"),
-                          F.col("low").alias("low_b"), F.col("high").alias("high_b"), F.col("earlier").alias("earlier_b"))
+                          F.col("low").alias("low_b"), F.col("high").alias("high_b"), F.col("earlier").alias("earlier_b"),
+                          F.col("parity").alias("parity_b"))
     between = (groups.join(other, "element").where("family < family_b").where(_alike(percent))
                .where("least(low, low_b) < greatest(high, high_b) and not arrays_overlap(earlier, earlier_b)")
+               .where(f"parity is null or parity_b is null or {_near(percent)}")
                .select("family", "family_b"))
     within = groups.where("low < high").select("family", F.col("family").alias("family_b"))
-    members = (meetings.select("family", "class", "component").distinct()
-               .join(classes.select("class", "n_shingles", "parity"), "class"))
     others = members.select(F.col("family").alias("family_b"), F.col("class").alias("b"), F.col("component").alias("component_b"),
                             F.col("n_shingles").alias("n_b"), F.col("parity").alias("parity_b"))
     found = (between.unionByName(within).distinct()
@@ -326,8 +333,9 @@ def _located(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     first = meetings.groupBy("class", "n_shingles").agg(F.min("element").alias("element"))
     links = saved(_verified(_pivot_pairs(_apart(first, None), classes, percent), classes, copies, shingle_words, percent),
                   "similar-links")
-    for pairs in (_pivot_pairs, _group_pairs):
-        apart = saved(_apart(meetings, _components(links)), "similar-apart")
+    # Where few groups meet, the last search compares no more pairs than pivots would.
+    for pairs, where in ((_pivot_pairs, meetings.where(F.col("holders") > PIVOTS)), (_group_pairs, meetings)):
+        apart = saved(_apart(where, _components(links)), "similar-apart")
         more = saved(_verified(pairs(apart, classes, percent), classes, copies, shingle_words, percent), "similar-links")
         links = links.unionByName(more)
 

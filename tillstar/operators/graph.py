@@ -3,10 +3,9 @@
 Each round is a join of the edge list with the current vertex values and a
 grouped aggregate.  The loop on the driver only decides when to stop (one
 small aggregate per check); vertex values never leave the executors.
-Every round's vertex table is written with ``checkpoint()`` into the
-session's checkpoint folder: a round reads the previous one more than once,
-so without the cut the plan would double each round, and a lost executor
-recomputes at most one round.
+Every round's vertex table is written into the session's checkpoint folder: a
+round reads the previous one more than once, so without the cut the plan would
+double each round, and a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -16,6 +15,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.session import fresh_dir
+
 
 def _both_directions(edges: DataFrame) -> DataFrame:
     return edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -27,23 +28,28 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     Min-label propagation with shortcutting: each round a vertex takes the
     smallest label among itself and its neighbours, then the label of its
     label, which roughly halves the distance labels must travel.  Labels only
-    ever fall, so the loop ends, and it runs until no label changes.
+    ever fall, so the loop ends, and it runs until no label changes.  They are
+    stored as files, whose size the planner knows: a small table of labels is
+    broadcast instead of shuffled several times a round.
     """
+    spark, path = edges.sparkSession, fresh_dir(edges.sparkSession, "component-labels")
+
+    def stored(labels: DataFrame, round_no: int) -> DataFrame:
+        labels.write.parquet(f"{path}/{round_no}")
+        return spark.read.schema(labels.schema).parquet(f"{path}/{round_no}")
+
     both = _both_directions(edges).persist()
-    labels = vertices.select(F.col("id"), F.col("id").alias("label")).checkpoint()
-    while True:
+    labels = stored(vertices.select(F.col("id"), F.col("id").alias("label")), 0)
+    for round_no in count(1):
         from_neighbours = (both.join(labels.withColumnRenamed("id", "src"), "src")
                            .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("nbr")))
         stepped = (labels.join(from_neighbours, "id", "left")
-                   .select("id", F.least("label", F.coalesce("nbr", "label")).alias("label")))
+                   .select("id", F.col("label").alias("previous"), F.least("label", F.coalesce("nbr", "label")).alias("label")))
         hop = stepped.select(F.col("id").alias("label"), F.col("label").alias("label_of_label"))
-        jumped = (stepped.join(hop, "label", "left")
-                  .select("id", F.least("label", F.coalesce("label_of_label", "label")).alias("label")))
-        jumped = jumped.checkpoint()
-        previous = labels.withColumnRenamed("label", "previous")
-        changed = jumped.join(previous, "id").filter(F.col("label") != F.col("previous")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        jumped = stored(stepped.join(hop, "label", "left")
+                        .select("id", "previous", F.least("label", F.coalesce("label_of_label", "label")).alias("label")), round_no)
+        labels = jumped.select("id", "label")
+        if jumped.where("label <> previous").isEmpty():
             break
     both.unpersist()
     return labels.withColumnRenamed("label", "component")
