@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tests.conftest import as_bag
-from tillstar.operators.enrich import frequent_keys, match_large_masters, match_masters
+from tillstar.operators.enrich import frequent_keys, match_large_masters, match_masters, match_snapshots
 
 
 def made_up_lines(spark, rows=4000):
@@ -46,3 +46,11 @@ def test_a_frequent_customer_missing_from_the_master_and_an_empty_increment(spar
     got = match_large_masters(lines, customers.where("customer_id <> 7"), products)
     assert got.where("customer_id = 7 and not _has_customer").count() == 1000
     assert match_large_masters(lines.limit(0), customers, products).count() == 0
+
+
+def test_snapshots_of_any_size_match_the_same_lines(spark):
+    lines = made_up_lines(spark)
+    columns = ["line_no", "customer_id", "product_id", "customer_name", "product_name", "_has_customer", "_has_product"]
+    want = as_bag(match_masters(lines, *masters(spark)).select(columns).collect())
+    for most in (0, 1000, 10_000):  # both shuffled, only products sent, both sent
+        assert as_bag(match_snapshots(lines, *masters(spark), most=most).select(columns).collect()) == want

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import calendar_columns, parse_order_date
-from tillstar.operators.enrich import enriched_rows, match_masters, sent_if_small, unmatched_rows
+from tillstar.operators.enrich import enriched_rows, match_masters, match_snapshots, unmatched_rows
 from tillstar.operators.snapshot import customer_snapshot, product_snapshot
 from tillstar.operators.validate import check_lines, fail_on_reject, rejected_lines, valid_lines
 from tillstar.schemas import FEED_FIELDS
@@ -66,11 +66,11 @@ def stage_feed(spark: SparkSession, lines: DataFrame, customer_master: DataFrame
     ``quarantine_rejects``.  Lines that another load stored are not stored again.
     """
     customers = store_snapshot(spark, customer_snapshot(customer_master), warehouse, f"customers_{load_id}")
-    products = sent_if_small(store_snapshot(spark, product_snapshot(product_master), warehouse, f"products_{load_id}"))
+    products = store_snapshot(spark, product_snapshot(product_master), warehouse, f"products_{load_id}")
     # Each output reads only the columns it needs; kept in memory, the matched lines of a large
     # feed would fill it, and the joins of a kept table are not split at hot keys.
     checked = check_lines(lines)
-    matched = match_masters(valid_lines(checked, keep_arrival=True), customers, products)
+    matched = match_snapshots(valid_lines(checked, keep_arrival=True), customers, products)
     outputs = {"quarantine_rejects": rejected_lines(checked),
                "quarantine_unmatched": unmatched_rows(matched),
                "staging": enriched_rows(matched, ("arrived_at",))}
