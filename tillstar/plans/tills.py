@@ -93,8 +93,8 @@ def interstore_settlement(star: Star, receipts: DataFrame) -> DataFrame:
     a NULL month.
     """
     paid_at = first_receipts(receipts).select("order_id", F.col("store_id").alias("paid_at"))
-    # An order's sales are summed per store first, so one row per order and store meets its receipt and date.
-    owed = (star.fact.groupBy("order_id", "store_id").agg(F.sum("sales").alias("sales"))
+    # An order has few sales, so summing them first would shuffle them once more and save little.
+    owed = (star.fact.select("order_id", "store_id", "sales")
             .join(paid_at, "order_id").where("store_id <> paid_at")
             .join(star.dim_time.select("order_id", F.trunc("order_date", "month").alias("month")), "order_id", "left"))
     to_a = F.sum(F.when(F.col("store_id") < F.col("paid_at"), F.col("sales")).otherwise(0))
