@@ -125,6 +125,20 @@ def test_load_is_insert_only_and_rerunnable(spark, staged, scratch):
     assert stored.fact.count() == 10
 
 
+def test_large_loads_store_the_same_fact(spark, staged, scratch):
+    """Keys that come once, again in the load, or are stored already: the first row wins, as in small loads."""
+    twice = staged.unionByName(staged.where("line_no % 2 = 0").withColumn("quantity", F.lit(99)).withColumn("line_no", F.lit(1000)))
+    facts = []
+    for large in (True, False):
+        warehouse = f"{scratch}/large-{large}"
+        load_star(spark, staged.where("line_no <= 4"), warehouse, "1", order_by=ORDER, summarize=False, large=large)
+        load_star(spark, twice, warehouse, "2", order_by=ORDER, summarize=False, large=large)
+        facts.append(sorted(map(repr, read_star(spark, warehouse).fact.collect())))
+    assert facts[0] == facts[1] and len(facts[0]) == 10
+    hashes = spark.read.parquet(f"{scratch}/large-True/repeated_keys/2").count()
+    assert 0 < hashes < 10  # the others are stored without a shuffle
+
+
 def test_view_sees_later_loads(spark, staged, scratch):
     warehouse = f"{scratch}/wh"
     early = staged.filter("line_no <= 4")
